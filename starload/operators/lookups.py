@@ -71,7 +71,7 @@ def company_aliases(companies: DataFrame) -> DataFrame:
     """Every alias of a company (code, name, short name, city), trimmed, with its id."""
     alias_cols = ["company", "name", "short_name", "city"]
     return companies.select(
-        F.col("company_id"),
+        F.col("company_id"), F.col("company").alias("company_code"),
         F.explode(F.array(*[strip_pad(c) for c in alias_cols])).alias("alias"),
     ).where(F.col("alias").isNotNull())
 

@@ -1,0 +1,30 @@
+"""Set operations: unions, change detection between snapshots, placeholder members."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Stack tables by column name, keeping duplicates."""
+    return reduce(lambda a, b: a.unionByName(b), dfs)
+
+
+def union_distinct(*dfs: DataFrame) -> DataFrame:
+    """Set union by column name."""
+    return union_all(*dfs).distinct()
+
+
+def snapshot_diff(current: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Distinct rows of ``current`` that are not in ``previous`` (new or changed rows;
+    deletions are not reported). Without a previous snapshot everything is new."""
+    if previous is None:
+        return current.distinct()
+    return current.subtract(previous)
+
+
+def infer_members(used: DataFrame, master: DataFrame, key: str) -> DataFrame:
+    """Distinct used codes that have no master row."""
+    return used.select(key).distinct().join(master.select(key), key, "left_anti")
