@@ -25,13 +25,14 @@ def nulls_high(c) -> list[Column]:
     return [c.isNull(), c]
 
 
-def pick_per_key(df: DataFrame, keys: list[str], rank: list, pick: str = "max", extra_aggs: list | None = None) -> DataFrame:
+def pick_per_key(df: DataFrame, keys: list[str], rank: list, pick: str = "max", extra_aggs: list | None = None,
+                 exclude: list[str] | None = None) -> DataFrame:
     """One row per ``keys``: the row with the greatest (``max``) or least (``min``) ``rank``.
 
     ``rank`` is a list of expressions compared left to right; it must break all ties.
     The ranking struct's fields are never NULL when built with ``nulls_low``/``nulls_high``.
     """
-    others = [c for c in df.columns if c not in keys]
+    others = [c for c in df.columns if c not in keys and c not in (exclude or [])]
     rank_struct = F.struct(*[as_col(r).alias(f"r{i}") for i, r in enumerate(rank)])
     agg = F.max_by if pick == "max" else F.min_by
     aggs = [agg(F.struct(*others), rank_struct).alias("_pick")] + list(extra_aggs or [])

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from starload.functions.keys import row_checksum
 from starload.plans.escalations import DEVICE_COLUMNS
 
-_EPOCH = F.lit(0).cast("timestamp")
+def _epoch():
+    return F.lit(0).cast("timestamp")
 
 
 def version_rank(ts: str = "modified_ts") -> list:
     """Version order: parsed modification time (unparseable lowest), then arrival."""
-    return [F.col(ts).isNotNull(), F.coalesce(F.col(ts), _EPOCH), F.col("msg_offset"), F.col("row_no")]
+    return [F.col(ts).isNotNull(), F.coalesce(F.col(ts), _epoch()), F.col("msg_offset"), F.col("row_no")]
 
 
 def classify_rows(rows: DataFrame, keys: list[str], content: list[str]) -> DataFrame:
