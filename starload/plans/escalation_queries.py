@@ -384,3 +384,124 @@ def user_function_apply(spark: SparkSession, folder: str) -> DataFrame:
     register_yes_no(spark)
     Stream(spark, folder).devices().createOrReplaceTempView("current_devices")
     return spark.sql("SELECT device_id, ready_flag, yes_no(ready_flag) AS ready_yn FROM current_devices")
+
+
+# ---------------------------------------------------------------- snapshots and publishing
+SNAPSHOT_RUN_TS = "2016-12-31 00:00:00"
+SNAPSHOT_COLUMNS = ["device_key", "device_id", "escalation_id", "item_name", "site_flag", "primary_flag",
+                    "modified_ts", "ready_flag"]
+
+
+def snapshot_write(spark: SparkSession, folder: str, run_ts: str = SNAPSHOT_RUN_TS) -> DataFrame:
+    """Save the current devices as a unit-separator text snapshot of one run and read
+    it back as text."""
+    from starload.sources.snapshots import read_snapshot, write_snapshot
+
+    devices = Stream(spark, folder).devices()
+    base = os.path.join(warehouse_dir(spark, folder, "escalations"), "snapshots", "device_dimension")
+    path = write_snapshot(devices, base, run_ts)
+    return read_snapshot(spark, path, devices.columns).select(*SNAPSHOT_COLUMNS)
+
+
+def snapshot_diff(spark: SparkSession, folder: str, topic: str = "esc_device") -> DataFrame:
+    """Per publish day, the distinct rows that were not in the previous day's snapshot.
+
+    Rows compare by their JSON text, which is exact and treats NULL as equal to NULL;
+    each snapshot is shifted onto the next day that has rows and anti-joined, so the
+    work is two shuffles of the distinct rows whatever the number of days.
+    """
+    rows = Stream(spark, folder).decoded.where(F.col("topic") == F.lit(topic))
+    snap = rows.select(F.to_date("published_ts").alias("snapshot_day"), F.to_json("fields").alias("_fj"),
+                       "fields").dropDuplicates(["snapshot_day", "_fj"])
+    days = snap.select("snapshot_day").distinct()
+    w = Window.orderBy("snapshot_day")
+    following = days.select(F.col("snapshot_day").alias("_prev_day"),
+                            F.lead("snapshot_day").over(w).alias("snapshot_day")).where(
+        F.col("snapshot_day").isNotNull())
+    previous = snap.select(F.col("snapshot_day").alias("_prev_day"), "_fj").join(F.broadcast(following), "_prev_day")
+    return snap.join(previous.select("snapshot_day", "_fj"), ["snapshot_day", "_fj"], "left_anti").select(
+        "snapshot_day", "fields")
+
+
+EVENT_FIELDS = TOPIC_FIELDS["esc_event"]
+
+
+def change_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the current events as one message per escalation to a topic sink."""
+    from starload.sources.publish import publish_rows, write_topic
+
+    events = Stream(spark, folder).events()
+    messages = publish_rows(events, "esc_event", "escalation_id", "event_id", EVENT_FIELDS)
+    sink = os.path.join(warehouse_dir(spark, folder, "escalations"), "topics", "esc_event")
+    back = write_topic(messages, sink)
+    return back.select("topic", F.col("key").alias("msg_key"), "row_count", "value")
+
+
+TIMED_TOPICS = {"esc_header": "escalation_id", "esc_device": "device_id", "esc_event": "event_id",
+                "esc_availability": "outage_id", "esc_action": "action_id", "esc_contact": "contact_id"}
+CHILD_TOPICS = ["esc_problem_item", "esc_knowledge", "esc_capacity", "esc_restart"]
+
+
+def change_poll_extract(spark: SparkSession, folder: str, now: str = DEFAULT_NOW, days: int = DEFAULT_DAYS) -> DataFrame:
+    """One poll of the replicated source tables: per table the current rows changed in
+    the look-back window (children by their header's time), published as one message
+    per topic."""
+    from starload.operators.versions import pick_per_key
+    from starload.sources.publish import publish_rows
+
+    s = Stream(spark, folder)
+    start = since(now, days)
+    messages = None
+    changed_headers = None
+    for topic, key in TIMED_TOPICS.items():
+        names = TOPIC_FIELDS[topic]
+        r = topic_rows(s.decoded, topic).where(F.col(key).isNotNull()).withColumn(
+            "_ts", F.try_to_timestamp(F.col("modified_ts"), F.lit("yyyy-MM-dd HH:mm:ss")))
+        cur = pick_per_key(r.select(key, *[n for n in names if n != key], "_ts", "msg_offset", "row_no"), [key],
+                           [F.col("_ts").isNotNull(), F.coalesce("_ts", F.lit(0).cast("timestamp")),
+                            F.col("msg_offset"), F.col("row_no")])
+        changed = cur.where(F.col("_ts") >= start)
+        if topic == "esc_header":
+            changed_headers = changed.select("escalation_id")
+        m = publish_rows(changed.withColumn("_topic", F.lit(topic)), topic, "_topic", "msg_offset", names)
+        messages = m if messages is None else messages.unionByName(m)
+    for topic in CHILD_TOPICS:
+        names = TOPIC_FIELDS[topic]
+        r = topic_rows(s.decoded, topic).where(F.col("escalation_id").isNotNull() & F.col("record_no").isNotNull())
+        cur = pick_per_key(r.select("escalation_id", "record_no", *names[2:], "msg_offset", "row_no"),
+                           ["escalation_id", "record_no"], [F.col("msg_offset"), F.col("row_no")])
+        changed = cur.join(changed_headers, "escalation_id", "left_semi")
+        m = publish_rows(changed.withColumn("_topic", F.lit(topic)), topic, "_topic", "msg_offset", names)
+        messages = messages.unionByName(m)
+    return messages.select("topic", F.lit(None).cast("string").alias("msg_key"), "row_count", "value")
+
+
+# ---------------------------------------------------------------- the stream
+def escalation_mart_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming mart over the consumed messages of ``folder`` (resuming from
+    its checkpoint) and return each maintained table's row count."""
+    from starload.streaming.mart import run_mart
+
+    out = warehouse_dir(spark, folder, "mart")
+    mart = run_mart(spark, os.path.join(folder, "change_messages*.parquet"), folder, out)
+    return mart.row_counts()
+
+
+def escalation_durations(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.plans.escalation_facts import escalation_durations as durations
+
+    return durations(Stream(spark, folder).escalations(full=True))
+
+
+def device_fact(spark: SparkSession, folder: str, run_ts: str = SNAPSHOT_RUN_TS) -> DataFrame:
+    from starload.plans.escalation_facts import device_fact as build
+
+    s = Stream(spark, folder)
+    return build(s.devices(), s.escalations(full=True), s.availability(), s.t, run_ts)
+
+
+def escalation_fact(spark: SparkSession, folder: str, run_ts: str = SNAPSHOT_RUN_TS) -> DataFrame:
+    from starload.plans.escalation_facts import escalation_fact as build
+
+    s = Stream(spark, folder)
+    return build(s.escalations(full=True), s.devices(), s.events(), s.actions(), s.t, run_ts)

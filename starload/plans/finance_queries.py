@@ -89,9 +89,9 @@ def rate_as_of(spark: SparkSession, folder: str, group: str = fin.GROUP_CURRENCY
 RATE_ON_FUNCTION_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION rate_on(from_ccy STRING, to_ccy STRING, on_date DATE)
 RETURNS DECIMAL(18,9)
-RETURN SELECT max(CASE WHEN p.valid_from <= rate_on.on_date THEN p.derived_rate END)
+RETURN SELECT max(p.derived_rate)
        FROM pair_first_rates p
-       WHERE p.from_ccy = rate_on.from_ccy AND p.to_ccy = rate_on.to_ccy
+       WHERE p.from_ccy = rate_on.from_ccy AND p.to_ccy = rate_on.to_ccy AND p.valid_from <= rate_on.on_date
 """
 
 

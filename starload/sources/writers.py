@@ -15,7 +15,7 @@ def overwrite_dynamic(df: DataFrame, path: str, partitions: list[str]) -> DataFr
         .partitionBy(*partitions)
         .parquet(path)
     )
-    return df.sparkSession.read.parquet(path)
+    return read_partitioned(df, path)
 
 
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
@@ -41,7 +41,13 @@ def overwrite_static(df: DataFrame, path: str, partition: dict[str, str]) -> Dat
         .partitionBy(*partition.keys())
         .parquet(path)
     )
-    return df.sparkSession.read.parquet(path)
+    return read_partitioned(df, path)
+
+
+def read_partitioned(written: DataFrame, path: str) -> DataFrame:
+    """Read a partitioned table back with the schema it was written with, so partition
+    values such as source codes stay text instead of being inferred as numbers."""
+    return written.sparkSession.read.schema(written.schema).parquet(path)
 
 
 def read_back(df: DataFrame, columns: list[str]) -> DataFrame:
