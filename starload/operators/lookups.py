@@ -46,7 +46,7 @@ def lookup_key(
     if small:
         u = F.broadcast(u)
     probe = df.withColumn(f"_lp_{out}", left)
-    joined = probe.join(u, probe[f"_lp_{out}"] == u[f"_lk_{out}"], "left")
+    joined = probe.join(u, F.col(f"_lp_{out}") == F.col(f"_lk_{out}"), "left")
     is_null = null_input if null_input is not None else F.col(f"_lp_{out}").isNull()
     found = F.col(f"_lv_{out}")
     result = F.when(is_null, F.lit(null_key)).otherwise(F.coalesce(found, F.lit(miss_key)))

@@ -56,16 +56,19 @@ def dense_number(
             "_dn_pid", "_dn_pos", "_dn_off", "_dn_global"
         )
     gnames = [f"_dn_g{i}" for i in range(len(group))]
+    fnames = [f"_dn_f{i}" for i in range(len(group))]
     with_g = numbered
     for name, g in zip(gnames, group):
         with_g = with_g.withColumn(name, g)
-    firsts = with_g.groupBy(*gnames).agg(F.min("_dn_global").alias("_dn_first"))
-    joined = with_g.join(firsts, [with_g[g].eqNullSafe(firsts[g]) for g in gnames])
+    firsts = with_g.groupBy(*[F.col(g).alias(f) for g, f in zip(gnames, fnames)]).agg(
+        F.min("_dn_global").alias("_dn_first"))
+    cond = None
+    for g, f in zip(gnames, fnames):
+        c = F.col(g).eqNullSafe(F.col(f))
+        cond = c if cond is None else cond & c
+    joined = with_g.join(firsts, cond)
     result = joined.withColumn(out, (F.col("_dn_global") - F.col("_dn_first") + F.lit(1)).cast("long"))
-    drop = ["_dn_pid", "_dn_pos", "_dn_off", "_dn_global", "_dn_first"]
-    for g in gnames:
-        result = result.drop(with_g[g]).drop(firsts[g])
-    return result.drop(*drop)
+    return result.drop("_dn_pid", "_dn_pos", "_dn_off", "_dn_global", "_dn_first", *gnames, *fnames)
 
 
 def surrogate_keys(df: DataFrame, order: list, out: str, base: Column | int = 0, group: list | None = None) -> DataFrame:

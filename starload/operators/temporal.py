@@ -119,17 +119,20 @@ def period_of_date(keys: DataFrame, calendar: DataFrame) -> DataFrame:
     ``fiscal_year`` and ``period_no`` (NULL without a match).
     """
     k = keys.select("source_system", "variant", "on_date").distinct()
-    months = F.broadcast(month_rows(calendar))
+    months = F.broadcast(month_rows(calendar).select(
+        F.col("source_system").alias("_m_src"), F.col("variant").alias("_m_var"), F.col("period_id").alias("_m_pid"),
+        try_cast(F.btrim(F.col("fiscal_year"), F.lit(" \t")), "int").alias("_m_fy"),
+        F.col("period_no_int").alias("_m_pn"), F.col("_start").alias("_m_start"), F.col("_end").alias("_m_end"),
+    ))
     ts = F.col("on_date").cast("timestamp")
     j = k.join(
         months,
-        (k["source_system"] == months["source_system"]) & (k["variant"] == months["variant"])
-        & (months["_start"] <= ts) & (ts <= months["_end"]),
+        (F.col("source_system") == F.col("_m_src")) & (F.col("variant") == F.col("_m_var"))
+        & (F.col("_m_start") <= ts) & (ts <= F.col("_m_end")),
         "left",
     ).select(
-        k["source_system"], k["variant"], k["on_date"], months["period_id"],
-        try_cast(F.btrim(months["fiscal_year"], F.lit(" \t")), "int").alias("fiscal_year"),
-        months["period_no_int"].alias("period_no"),
+        "source_system", "variant", "on_date", F.col("_m_pid").alias("period_id"),
+        F.col("_m_fy").alias("fiscal_year"), F.col("_m_pn").alias("period_no"),
     )
     return pick_per_key(
         j, ["source_system", "variant", "on_date"],
@@ -144,24 +147,23 @@ def period_by_number(keys: DataFrame, calendar: DataFrame, month_only: bool = Fa
     ``keys`` holds distinct ``source_system, variant, fiscal_year, period_no``.
     """
     cal = calendar.select(
-        "source_system", "variant", "period_id",
-        try_cast(F.btrim(F.col("fiscal_year"), F.lit(" \t")), "int").alias("_fy"),
-        try_cast(F.btrim(F.col("period_no"), F.lit(" \t")), "int").alias("_pn"),
+        F.col("source_system").alias("_c_src"), F.col("variant").alias("_c_var"), F.col("period_id").alias("_c_pid"),
+        try_cast(F.btrim(F.col("fiscal_year"), F.lit(" \t")), "int").alias("_c_fy"),
+        try_cast(F.btrim(F.col("period_no"), F.lit(" \t")), "int").alias("_c_pn"),
     )
     if month_only:
-        cal = cal.where(F.col("_pn").between(1, 12))
+        cal = cal.where(F.col("_c_pn").between(1, 12))
     cal = pick_per_key(
-        cal.where(F.col("_fy").isNotNull() & F.col("_pn").isNotNull()),
-        ["source_system", "variant", "_fy", "_pn"], [F.col("period_id")], pick="min",
+        cal.where(F.col("_c_fy").isNotNull() & F.col("_c_pn").isNotNull()),
+        ["_c_src", "_c_var", "_c_fy", "_c_pn"], [F.col("_c_pid")], pick="min",
     )
     k = keys.select("source_system", "variant", "fiscal_year", "period_no").distinct()
-    c = F.broadcast(cal)
     return k.join(
-        c,
-        (k["source_system"] == c["source_system"]) & (k["variant"] == c["variant"])
-        & (k["fiscal_year"] == c["_fy"]) & (k["period_no"] == c["_pn"]),
+        F.broadcast(cal),
+        (F.col("source_system") == F.col("_c_src")) & (F.col("variant") == F.col("_c_var"))
+        & (F.col("fiscal_year") == F.col("_c_fy")) & (F.col("period_no") == F.col("_c_pn")),
         "left",
-    ).select(k["source_system"], k["variant"], k["fiscal_year"], k["period_no"], c["period_id"])
+    ).select("source_system", "variant", "fiscal_year", "period_no", F.col("_c_pid").alias("period_id"))
 
 
 def row_frame_neighbours(df: DataFrame, partition: list[str], order: list, ident: str) -> DataFrame:

@@ -146,8 +146,7 @@ def gl_account_load(gl_accounts: DataFrame, companies: DataFrame, code_values: D
         F.col("chart").alias("_chart"), F.col("code").alias("_code"), "short_text", "long_text"
     )
     a = gl_accounts.join(F.broadcast(c), "company")
-    t = F.broadcast(texts)
-    j = a.join(t, (a["chart"] == t["_chart"]) & (a["account"] == t["_code"]), "left")
+    j = a.join(F.broadcast(texts), (F.col("chart") == F.col("_chart")) & (F.col("account") == F.col("_code")), "left")
     return j.select(
         composite_key("company", "account", sep="---", suffix="---").alias("account_id"),
         F.col("short_text").alias("account_name"),
@@ -454,7 +453,7 @@ def attribute_dimension(transactions: DataFrame, ledger_items: DataFrame, code_v
         combos.join(F.broadcast(rate_l), "rate_type", "left")
         .join(F.broadcast(doc_l), "doc_type", "left")
         .join(F.broadcast(rev_l), "reversal_code", "left")
-        .join(F.broadcast(ent), combos["entry_code"] == ent["entry_code"], "left").drop(ent["entry_code"])
+        .join(F.broadcast(ent), "entry_code", "left")
     )
     keyed = surrogate_keys(labelled, [F.col(c) for c in ATTRIBUTE_CODES], "attribute_key",
                            base=key_base("source_system"), group=[F.col("source_system")])
@@ -513,9 +512,9 @@ def gl_line_fact(ledger_items: DataFrame, companies: DataFrame, typed_rates: Dat
     lines = line_rates(ledger_items, companies, typed_rates)
     lines = lines.withColumn("_account_id", composite_key("company", "account", sep="---", suffix="---"))
     acc = account_dim.where(F.col("account_key") > 0).select(
-        F.col("account_id").alias("_account_id"), F.col("source_system").alias("_acc_src"), "account_key")
-    lines = lines.join(acc, (lines["_account_id"] == acc["_account_id"]) & (lines["source_system"] == acc["_acc_src"]),
-                       "left").drop(acc["_account_id"]).drop("_acc_src")
+        F.col("account_id").alias("_acc_id"), F.col("source_system").alias("_acc_src"), "account_key")
+    lines = lines.join(acc, (F.col("_account_id") == F.col("_acc_id")) & (F.col("source_system") == F.col("_acc_src")),
+                       "left").drop("_acc_id", "_acc_src")
     # attribute combination of the line's posted header; lines without one stay unknown
     t = transactions.select("transaction_id", "rate_type", F.col("doc_type").alias("_h_doc_type"), "back_posted",
                             "reversal_code")
@@ -525,10 +524,10 @@ def gl_line_fact(ledger_items: DataFrame, companies: DataFrame, typed_rates: Dat
     attr = attribute_dim.where(F.col("attribute_key") > 0).select(
         *[F.col(c).alias(f"_dim_{c}") for c in ATTRIBUTE_CODES], F.col("source_system").alias("_dim_src"),
         "attribute_key")
-    cond = lines["source_system"] == attr["_dim_src"]
+    cond = F.col("source_system") == F.col("_dim_src")
     for c in ATTRIBUTE_CODES:
-        cond = cond & (lines[f"_attr_{c}"] == attr[f"_dim_{c}"])
-    lines = lines.join(attr, cond & lines["rate_type"].isNotNull(), "left")
+        cond = cond & (F.col(f"_attr_{c}") == F.col(f"_dim_{c}"))
+    lines = lines.join(attr, cond & F.col("rate_type").isNotNull(), "left")
     # period of the posting date
     lines = _with_period_by_date(lines, calendar)
     per = period_dim.select(F.col("period_id"), F.col("period_key"))
