@@ -25,6 +25,7 @@ from starload.functions.text import (
 from starload.operators.numbering import surrogate_keys
 from starload.operators.temporal import asof_rate, attach_rate, period_by_number, period_of_date, rates_for_pairs
 from starload.operators.versions import pick_per_key
+from starload.session import materialize
 
 # Business parameters of the load.
 GROUP_CURRENCY = "USD"
@@ -207,9 +208,17 @@ def accounting_transactions(doc_headers: DataFrame, companies: DataFrame, fiscal
 
 
 # ---------------------------------------------------------------- lines, payments, activity
-def distinct_lines(ledger_items: DataFrame) -> DataFrame:
-    """One row per line key; rows equal on the key are exact copies."""
-    return ledger_items.dropDuplicates(LINE_KEY)
+def distinct_lines(ledger_items: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per line key, with the key and ``columns`` (all columns by default).
+
+    Rows equal on the key are exact copies, so a ``distinct`` over the key and the
+    needed columns (a hash aggregate with map-side reduction) gives the same rows as a
+    per-key pick; projecting first keeps the scan pruned to those columns.
+    """
+    if columns is None:
+        return ledger_items.distinct()
+    cols = list(dict.fromkeys([*LINE_KEY, *columns]))
+    return ledger_items.select(*cols).distinct()
 
 
 def _company_attrs(companies: DataFrame) -> DataFrame:
@@ -220,6 +229,27 @@ def _company_attrs(companies: DataFrame) -> DataFrame:
     ))
 
 
+# Line columns used by the payment and activity loads.
+PAYMENT_LINE_COLUMNS = ["party_type", "party", "doc_type", "debit_credit", "posted_on", "doc_date", "entered_on",
+                        "period_no", "profit_centre", "cost_centre", "payment_method", "currency", "local_amt",
+                        "txn_amt", "group_amt", "quantity", "invoice_no", "item_text", "source_system"]
+# Line columns used by the rate and fact computations.
+FACT_LINE_COLUMNS = ["account", "segment", "debit_credit", "posted_on", "doc_date", "entered_on", "currency",
+                     "local_amt", "txn_amt", "group_amt", "quantity", "source_system"]
+
+
+def _narrow_probes(raw_lines: DataFrame, companies: DataFrame) -> DataFrame:
+    """The few line columns that period and rate lookups key on, with company
+    attributes; distinct probe keys are taken from this narrow, column-pruned frame.
+
+    The frame is bounded by companies, currencies and calendar days rather than by the
+    number of lines, and it is materialised once so the large lines are scanned only
+    by the main plan.
+    """
+    keys = raw_lines.select("company", "currency", "posted_on", "fiscal_year", "period_no").distinct()
+    return materialize(keys.join(_company_attrs(companies), "company"))
+
+
 def _with_master(lines: DataFrame, parties: DataFrame, required: bool) -> DataFrame:
     p = parties.select("company", "party", "reconciliation_account")
     if required:
@@ -233,8 +263,13 @@ def _with_ledger(lines: DataFrame, ledger_table: DataFrame) -> DataFrame:
     return lines.join(led, "chart", "left")
 
 
-def _with_period_by_date(lines: DataFrame, calendar: DataFrame, date_col: str = "posted_on") -> DataFrame:
-    keys = lines.select(F.col("company_source").alias("source_system"), "variant", F.col(date_col).alias("on_date"))
+def _with_period_by_date(lines: DataFrame, calendar: DataFrame, date_col: str = "posted_on",
+                         probes: DataFrame | None = None) -> DataFrame:
+    """Attach the fiscal month of each line's date. ``probes`` is a narrow frame with
+    the same company columns; distinct keys are taken from it, so the wide lines are
+    scanned once."""
+    src = probes if probes is not None else lines
+    keys = src.select(F.col("company_source").alias("source_system"), "variant", F.col(date_col).alias("on_date"))
     per = period_of_date(keys, calendar).select(
         F.col("source_system").alias("company_source"), "variant", F.col("on_date").alias(date_col), "period_id"
     )
@@ -248,12 +283,17 @@ def _centres(df: DataFrame) -> DataFrame:
 
 
 def _resolve_rates(lines: DataFrame, rates: DataFrame, pairs: dict[str, tuple[str, str]], pick: str,
-                   date_col: str = "posted_on") -> DataFrame:
-    """Attach one rate column per named (from, to) pair, all resolved in one as-of pass."""
+                   date_col: str = "posted_on", probe_source: DataFrame | None = None) -> DataFrame:
+    """Attach one rate column per named (from, to) pair, all resolved in one as-of pass.
+
+    Probe keys come from ``probe_source`` (a narrow projection of the same lines) when
+    given, so the wide lines are not recomputed for every pair.
+    """
+    src = probe_source if probe_source is not None else lines
     probes = None
     for _, (a, b) in pairs.items():
         to = F.lit(b) if b == GROUP_CURRENCY else F.col(b)
-        p = lines.select(F.col(a).alias("from_ccy"), to.alias("to_ccy"), F.col(date_col).alias("on_date"))
+        p = src.select(F.col(a).alias("from_ccy"), to.alias("to_ccy"), F.col(date_col).alias("on_date"))
         probes = p if probes is None else probes.unionByName(p)
     resolved = asof_rate(probes, rates, pick=pick)
     out = lines
@@ -267,19 +307,18 @@ def payables_payments(ledger_items: DataFrame, companies: DataFrame, parties: Da
                       calendar: DataFrame, typed_rates: DataFrame) -> DataFrame:
     """Vendor payment lines with ledger, fiscal period, centres and three rates chosen by
     the earliest-eligible rule; the vendor master is optional."""
-    lines = distinct_lines(ledger_items).where(
-        (F.col("party_type") == F.lit("K")) & F.col("doc_type").isin(*PAYABLE_PAYMENT_TYPES)
-    )
-    lines = lines.join(_company_attrs(companies), "company")
+    raw = ledger_items.where((F.col("party_type") == F.lit("K")) & F.col("doc_type").isin(*PAYABLE_PAYMENT_TYPES))
+    probes = _narrow_probes(raw, companies)
+    lines = distinct_lines(raw, PAYMENT_LINE_COLUMNS).join(_company_attrs(companies), "company")
     lines = _with_master(lines, parties, required=False)
     lines = _with_ledger(lines, ledger_table)
-    lines = _with_period_by_date(lines, calendar)
+    lines = _with_period_by_date(lines, calendar, probes=probes)
     lines = _centres(lines)
     rates = rates_for_pairs(typed_rates, DEFAULT_RATE_TYPE)
     lines = _resolve_rates(lines, rates, {
         "_r_tl": ("currency", "local_currency"), "_r_tg": ("currency", GROUP_CURRENCY),
         "_r_lg": ("local_currency", GROUP_CURRENCY),
-    }, pick="earliest")
+    }, pick="earliest", probe_source=probes)
     return lines.select(
         composite_key(*LINE_KEY).alias("payment_id"), "company", "doc_type", "debit_credit",
         F.col("party").alias("vendor"),
@@ -299,18 +338,17 @@ def receivables_payments(ledger_items: DataFrame, companies: DataFrame, parties:
                          calendar: DataFrame, typed_rates: DataFrame) -> DataFrame:
     """Customer payment lines of customers with a reconciliation account, with period and
     two earliest-eligible rates; negative rates are inverted."""
-    lines = distinct_lines(ledger_items).where(
-        (F.col("party_type") == F.lit("D")) & F.col("doc_type").isin(*RECEIVABLE_PAYMENT_TYPES)
-    )
-    lines = lines.join(_company_attrs(companies), "company")
+    raw = ledger_items.where((F.col("party_type") == F.lit("D")) & F.col("doc_type").isin(*RECEIVABLE_PAYMENT_TYPES))
+    probes = _narrow_probes(raw, companies)
+    lines = distinct_lines(raw, PAYMENT_LINE_COLUMNS).join(_company_attrs(companies), "company")
     lines = _with_master(lines, parties, required=True)
     lines = _with_ledger(lines, ledger_table)
-    lines = _with_period_by_date(lines, calendar)
+    lines = _with_period_by_date(lines, calendar, probes=probes)
     lines = _centres(lines)
     rates = rates_for_pairs(typed_rates, DEFAULT_RATE_TYPE)
     lines = _resolve_rates(lines, rates, {
         "_r_tl": ("currency", "local_currency"), "_r_tg": ("currency", GROUP_CURRENCY),
-    }, pick="earliest")
+    }, pick="earliest", probe_source=probes)
     to_group = F.when(F.col("currency") == F.lit(GROUP_CURRENCY), F.lit(1).cast(RATE)).otherwise(
         invert_negative_rate("_r_tg"))
     return lines.select(
@@ -331,14 +369,13 @@ def receivables_payments(ledger_items: DataFrame, companies: DataFrame, parties:
 def subledger_activity(ledger_items: DataFrame, companies: DataFrame, parties: DataFrame, ledger_table: DataFrame,
                        fiscal_periods: DataFrame, typed_rates: DataFrame) -> DataFrame:
     """Customer lines that are not payments, with period by number and the latest rates."""
-    lines = distinct_lines(ledger_items).where(
-        (F.col("party_type") == F.lit("D")) & ~F.col("doc_type").isin(*RECEIVABLE_PAYMENT_TYPES)
-    )
-    lines = lines.join(_company_attrs(companies), "company")
+    raw = ledger_items.where((F.col("party_type") == F.lit("D")) & ~F.col("doc_type").isin(*RECEIVABLE_PAYMENT_TYPES))
+    probes = _narrow_probes(raw, companies)
+    lines = distinct_lines(raw, PAYMENT_LINE_COLUMNS).join(_company_attrs(companies), "company")
     lines = _with_master(lines, parties, required=True)
     lines = _with_ledger(lines, ledger_table)
     per = period_by_number(
-        lines.select(F.col("company_source").alias("source_system"), "variant", "fiscal_year", "period_no"),
+        probes.select(F.col("company_source").alias("source_system"), "variant", "fiscal_year", "period_no"),
         fiscal_periods, month_only=True,
     ).withColumnRenamed("source_system", "company_source")
     lines = lines.join(per, ["company_source", "variant", "fiscal_year", "period_no"], "left")
@@ -346,7 +383,7 @@ def subledger_activity(ledger_items: DataFrame, companies: DataFrame, parties: D
     rates = rates_for_pairs(typed_rates, DEFAULT_RATE_TYPE)
     lines = _resolve_rates(lines, rates, {
         "_r_tl": ("currency", "local_currency"), "_r_tg": ("currency", GROUP_CURRENCY),
-    }, pick="latest")
+    }, pick="latest", probe_source=probes)
     return lines.select(
         composite_key(*LINE_KEY).alias("activity_id"), composite_key(*DOC_KEY).alias("batch_id"),
         "company", "doc_type", "debit_credit", F.col("party").alias("customer"), "invoice_no",
@@ -480,12 +517,13 @@ def attribute_dimension(transactions: DataFrame, ledger_items: DataFrame, code_v
 def line_rates(ledger_items: DataFrame, companies: DataFrame, typed_rates: DataFrame) -> DataFrame:
     """Per distinct line of a known company: the three latest-eligible rates with the
     identity fallback for NULL or zero rates, and the derived group and local amounts."""
-    lines = distinct_lines(ledger_items).join(_company_attrs(companies), "company")
+    probes = _narrow_probes(ledger_items, companies)
+    lines = distinct_lines(ledger_items, FACT_LINE_COLUMNS).join(_company_attrs(companies), "company")
     rates = rates_for_pairs(typed_rates, DEFAULT_RATE_TYPE)
     lines = _resolve_rates(lines, rates, {
         "_r_tl": ("currency", "local_currency"), "_r_tg": ("currency", GROUP_CURRENCY),
         "_r_lg": ("local_currency", GROUP_CURRENCY),
-    }, pick="latest")
+    }, pick="latest", probe_source=probes)
     lines = (
         lines.withColumn("txn_to_local_rate", identity_rate("_r_tl", "currency", "local_currency", only_if_missing=True))
         .withColumn("txn_to_group_rate", identity_rate("_r_tg", "currency", F.lit(GROUP_CURRENCY), only_if_missing=True))

@@ -153,7 +153,7 @@ def rate_moving_average(spark: SparkSession, folder: str, rate_type: str = fin.D
 # ---------------------------------------------------------------- ledger reports
 def ledger_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Trial balance per company, account, fiscal year and period."""
-    lines = fin.distinct_lines(Tables(spark, folder).ledger_items)
+    lines = fin.distinct_lines(Tables(spark, folder).ledger_items, ["account", "period_no", "debit_credit", "local_amt"])
     amt = F.col("local_amt")
     zero = F.lit(0).cast("decimal(38,2)")
     return lines.groupBy("company", "account", "fiscal_year", "period_no").agg(
@@ -174,7 +174,8 @@ def dense_party_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_open_items(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The k largest open customer and vendor items by absolute local amount."""
-    lines = fin.distinct_lines(Tables(spark, folder).ledger_items).where(
+    lines = fin.distinct_lines(Tables(spark, folder).ledger_items,
+                               ["clearing_date", "party_type", "party", "local_amt"]).where(
         F.col("clearing_date").isNull() & F.col("party_type").isin("D", "K") & F.col("local_amt").isNotNull())
     order = [F.abs("local_amt").desc(), *[F.col(c).asc() for c in LINE_KEY]]
     top = lines.orderBy(*order).limit(k)
@@ -195,7 +196,7 @@ def distinct_value_estimates(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_member_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that would fall to the unknown account, segment and period members."""
     load = FinanceLoad(spark, folder)
-    lines = fin.distinct_lines(load.t.ledger_items)
+    lines = fin.distinct_lines(load.t.ledger_items, ["account", "segment", "posted_on"])
     acc = load.get("gl_account_load").select(F.col("account_id").alias("_aid")).distinct().withColumn("_acc", F.lit(1))
     seg = load.get("business_segments").select(F.col("segment_code").alias("_sid")).distinct().withColumn("_seg", F.lit(1))
     per = period_of_posting(spark, load.t.folder).where(F.col("period_id").isNotNull()).select(

@@ -52,10 +52,18 @@ def ensure_work_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="starload-")
         spark.conf.set(LOCAL_ROOT_KEY, root)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
     return root
 
 
+def materialize(df):
+    """Write a small intermediate result once to the checkpoint folder and cut its
+    lineage, so several lookups built from it do not re-read the large input."""
+    ensure_work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def warehouse_dir(spark: SparkSession, input_dir: str, name: str = "warehouse") -> str:
     """Folder for tables written from the inputs in ``input_dir``.
 
