@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions._col import as_col
+from starload.session import materialize
 
 # Bits of monotonically_increasing_id holding the row position inside a partition.
 _LOCAL_BITS = 33
@@ -29,12 +30,18 @@ def dense_number(
     out: str = "n",
     group: list | None = None,
     partitions: int | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... in ``order`` (within each ``group`` when given).
 
     ``order`` holds column names or sort expressions (``F.col(c).desc()`` and so on) and
     must be a total order over the rows (within a group), so numbering does not depend
     on partitioning or task timing.
+
+    The range-partitioned, position-tagged rows are materialised once (a reliable
+    checkpoint) and both the per-partition counts and the numbered rows read them, so
+    the input is computed once; ``materialize_input=False`` skips this for inputs that
+    are already cached or cheap to recompute.
     """
     group = [as_col(g) for g in (group or [])]
     order = [as_col(o) for o in order]
@@ -45,6 +52,8 @@ def dense_number(
         "_dn_pos",
         F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS),
     )
+    if materialize_input:
+        tagged = materialize(tagged)
     counts = tagged.groupBy("_dn_pid").agg(F.count(F.lit(1)).alias("_dn_cnt"))
     before = Window.orderBy("_dn_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_dn_pid", F.coalesce(F.sum("_dn_cnt").over(before), F.lit(0)).alias("_dn_off"))
@@ -71,10 +80,11 @@ def dense_number(
     return result.drop("_dn_pid", "_dn_pos", "_dn_off", "_dn_global", "_dn_first", *gnames, *fnames)
 
 
-def surrogate_keys(df: DataFrame, order: list, out: str, base: Column | int = 0, group: list | None = None) -> DataFrame:
+def surrogate_keys(df: DataFrame, order: list, out: str, base: Column | int = 0, group: list | None = None,
+                   materialize_input: bool = True) -> DataFrame:
     """Keys ``base + 1, base + 2, ...`` in ``order``; ``base`` may be a column such as a
     per-source key range."""
-    numbered = dense_number(df, order, out="_sk_n", group=group)
+    numbered = dense_number(df, order, out="_sk_n", group=group, materialize_input=materialize_input)
     base_col = base if isinstance(base, Column) else F.lit(base).cast("long")
     return numbered.withColumn(out, (base_col + F.col("_sk_n")).cast("long")).drop("_sk_n")
 

@@ -77,6 +77,16 @@ def asof_rate(probes: DataFrame, rates: DataFrame, pick: str = "latest") -> Data
     )
 
 
+# Largest lookup table (rows) joined by broadcast; beyond it the join shuffles.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a materialised lookup table only when its counted size is within
+    ``max_rows``; otherwise return it unchanged so the join shuffles."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def attach_rate(df: DataFrame, resolved: DataFrame, from_col, to_col, date_col, out: str) -> DataFrame:
     """Join a resolved ``(from_ccy, to_ccy, on_date) -> rate`` table onto rows."""
     r = resolved.select(

@@ -23,7 +23,9 @@ from starload.functions.text import (
     is_blank, normalize_flag,
 )
 from starload.operators.numbering import surrogate_keys
-from starload.operators.temporal import asof_rate, attach_rate, period_by_number, period_of_date, rates_for_pairs
+from starload.operators.temporal import (
+    asof_rate, attach_rate, broadcast_if_small, period_by_number, period_of_date, rates_for_pairs,
+)
 from starload.operators.versions import pick_per_key
 from starload.session import materialize
 
@@ -273,7 +275,7 @@ def _with_period_by_date(lines: DataFrame, calendar: DataFrame, date_col: str =
     per = period_of_date(keys, calendar).select(
         F.col("source_system").alias("company_source"), "variant", F.col("on_date").alias(date_col), "period_id"
     )
-    return lines.join(per, ["company_source", "variant", date_col], "left")
+    return lines.join(broadcast_if_small(materialize(per)), ["company_source", "variant", date_col], "left")
 
 
 def _centres(df: DataFrame) -> DataFrame:
@@ -284,23 +286,35 @@ def _centres(df: DataFrame) -> DataFrame:
 
 def _resolve_rates(lines: DataFrame, rates: DataFrame, pairs: dict[str, tuple[str, str]], pick: str,
                    date_col: str = "posted_on", probe_source: DataFrame | None = None) -> DataFrame:
-    """Attach one rate column per named (from, to) pair, all resolved in one as-of pass.
+    """Attach one rate column per named (from, to) pair.
 
-    Probe keys come from ``probe_source`` (a narrow projection of the same lines) when
-    given, so the wide lines are not recomputed for every pair.
+    All pairs are resolved in one as-of pass over the distinct (currency, local
+    currency, date) keys of ``probe_source`` (a narrow projection of the same lines),
+    attached to those keys, materialised, and joined onto the lines once. The key
+    table is bounded by currencies and calendar days, and is broadcast behind a size
+    check.
     """
     src = probe_source if probe_source is not None else lines
+    key_cols = list(dict.fromkeys([c for a, b in pairs.values() for c in (a, b) if c != GROUP_CURRENCY] + [date_col]))
+    keys = src.select(*key_cols).distinct()
     probes = None
     for _, (a, b) in pairs.items():
         to = F.lit(b) if b == GROUP_CURRENCY else F.col(b)
-        p = src.select(F.col(a).alias("from_ccy"), to.alias("to_ccy"), F.col(date_col).alias("on_date"))
+        p = keys.select(F.col(a).alias("from_ccy"), to.alias("to_ccy"), F.col(date_col).alias("on_date"))
         probes = p if probes is None else probes.unionByName(p)
     resolved = asof_rate(probes, rates, pick=pick)
-    out = lines
+    table = keys
     for name, (a, b) in pairs.items():
         to = F.lit(b) if b == GROUP_CURRENCY else F.col(b)
-        out = attach_rate(out, resolved, F.col(a), to, F.col(date_col), name)
-    return out
+        table = attach_rate(table, resolved, F.col(a), to, F.col(date_col), name)
+    table = materialize(table.select(*[F.col(c).alias(f"_rk_{c}") for c in key_cols],
+                                     *[F.col(n) for n in pairs]))
+    # NULL-safe: a line without a local currency still gets its rate to the group
+    cond = None
+    for c in key_cols:
+        e = F.col(c).eqNullSafe(F.col(f"_rk_{c}"))
+        cond = e if cond is None else cond & e
+    return lines.join(broadcast_if_small(table), cond, "left").drop(*[f"_rk_{c}" for c in key_cols])
 
 
 def payables_payments(ledger_items: DataFrame, companies: DataFrame, parties: DataFrame, ledger_table: DataFrame,
@@ -566,8 +580,8 @@ def gl_line_fact(ledger_items: DataFrame, companies: DataFrame, typed_rates: Dat
     for c in ATTRIBUTE_CODES:
         cond = cond & (F.col(f"_attr_{c}") == F.col(f"_dim_{c}"))
     lines = lines.join(attr, cond & F.col("rate_type").isNotNull(), "left")
-    # period of the posting date
-    lines = _with_period_by_date(lines, calendar)
+    # period of the posting date, keyed from the narrow probe table
+    lines = _with_period_by_date(lines, calendar, probes=_narrow_probes(ledger_items, companies))
     per = period_dim.select(F.col("period_id"), F.col("period_key"))
     lines = lines.join(per, "period_id", "left")
     seg = segments.select(F.col("segment_code").alias("segment")).distinct().withColumn("_seg_known", F.lit(True))

@@ -60,8 +60,12 @@ def finance_star_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gl_line_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger line fact over the dimensions of the same inputs."""
-    load = FinanceLoad(spark, folder)
+    """The ledger line fact over the dimensions of the same inputs.
+
+    As in the whole load, the integrated tables and dimensions the fact reads are
+    written first and read back, so the fact plan joins the lines to stored tables.
+    """
+    load = FinanceLoad(spark, folder, write_all=True)
     t = load.t
     return fin.gl_line_fact(
         t.ledger_items, t.companies, load.get("rate_file_load"), load.get("fiscal_period_load"),
