@@ -282,3 +282,213 @@ WITH lines AS ({_LINES})
 SELECT company, doc_no, fiscal_year, line_no, clearing_date, source_system FROM lines
 WHERE source_system <> '2204103' OR clearing_date IS NULL
 """
+
+
+def _rate_pick(name: str, from_col: str, to_col: str, latest: bool) -> str:
+    order = "r.valid_from DESC" if latest else "r.valid_from ASC"
+    return f"""
+{name} AS (
+  SELECT company, doc_no, fiscal_year, line_no, derived_rate FROM (
+    SELECT b.company, b.doc_no, b.fiscal_year, b.line_no, r.derived_rate,
+           row_number() OVER (PARTITION BY b.company, b.doc_no, b.fiscal_year, b.line_no
+                              ORDER BY {order}, r.derived_rate ASC NULLS LAST) AS rn
+    FROM base b JOIN rates r ON r.from_ccy = {from_col} AND r.to_ccy = {to_col} AND r.valid_from <= b.posted_on)
+  WHERE rn = 1)"""
+
+
+def _inverted(r: str) -> str:
+    return f"CASE WHEN {r} < 0 THEN round(CAST(1 AS DECIMAL(38,19)) / {r}, 9) ELSE {r} END"
+
+
+_CUSTOMER_BASE = f"""
+rates AS (SELECT * FROM ({_TYPED_RATES}) WHERE rate_type = 'M' AND valid_from IS NOT NULL),
+cal AS ({_MONTHS}),
+ledgers AS (SELECT CAST(row_number() OVER (ORDER BY code) AS BIGINT) AS ledger_id, code AS ledger_code
+            FROM (SELECT DISTINCT code FROM code_values WHERE domain = 'chart' AND lang = 'E')),
+base AS (
+  SELECT l.*, c.country AS company_country, c.currency AS local_currency, c.chart, c.fy_variant,
+         c.controlling_area, c.source_system AS company_source, p.reconciliation_account
+  FROM lines l JOIN companies c ON c.company = l.company
+  JOIN parties p ON p.company = l.company AND p.party = l.party
+  WHERE p.reconciliation_account IS NOT NULL AND p.reconciliation_account <> '')"""
+
+_RECEIVABLE_TYPES = "('DZ', 'ZP', 'CT', 'CZ', 'FZ', 'PA', 'ZU')"
+
+RECEIVABLES_PAYMENTS_SQL = f"""
+WITH lines AS (SELECT * FROM ({_LINES}) WHERE party_type = 'D' AND doc_type IN {_RECEIVABLE_TYPES}),
+{_CUSTOMER_BASE},
+per AS (
+  SELECT b.company, b.doc_no, b.fiscal_year, b.line_no, min(cal.period_id) AS period_id
+  FROM base b JOIN cal ON cal.source_system = b.company_source AND cal.variant = b.fy_variant
+   AND cal.pn BETWEEN 1 AND 12 AND cal.s <= CAST(b.posted_on AS TIMESTAMP) AND CAST(b.posted_on AS TIMESTAMP) <= cal.e
+  GROUP BY b.company, b.doc_no, b.fiscal_year, b.line_no),
+{_rate_pick("r_tl", "b.currency", "b.local_currency", False)},
+{_rate_pick("r_tg", "b.currency", "'USD'", False)}
+SELECT b.company || b.doc_no || CAST(b.fiscal_year AS VARCHAR) || CAST(b.line_no AS VARCHAR) AS payment_id,
+       b.company, b.doc_type, b.debit_credit, b.party AS customer,
+       b.company || '---' || b.reconciliation_account || '---' AS gl_account,
+       g.ledger_id, b.doc_date AS effective_date, per.period_id,
+       {_guarded("b.controlling_area", "b.profit_centre")} AS profit_centre,
+       {_guarded("b.controlling_area", "b.cost_centre")} AS cost_centre,
+       CAST(NULL AS VARCHAR) AS method_category,
+       b.currency AS txn_currency, b.local_currency,
+       CAST({_inverted("r_tl.derived_rate")} AS DECIMAL(18,9)) AS txn_to_local_rate,
+       CAST(CASE WHEN b.currency = 'USD' THEN 1 ELSE {_inverted("r_tg.derived_rate")} END AS DECIMAL(18,9))
+         AS txn_to_group_rate,
+       CAST(NULL AS DECIMAL(18,9)) AS local_to_group_rate,
+       b.local_amt, b.txn_amt, b.group_amt, b.source_system
+FROM base b
+LEFT JOIN ledgers g ON g.ledger_code = b.chart
+LEFT JOIN per USING (company, doc_no, fiscal_year, line_no)
+LEFT JOIN r_tl USING (company, doc_no, fiscal_year, line_no)
+LEFT JOIN r_tg USING (company, doc_no, fiscal_year, line_no)
+"""
+
+SUBLEDGER_ACTIVITY_SQL = f"""
+WITH lines AS (SELECT * FROM ({_LINES}) WHERE party_type = 'D' AND doc_type NOT IN {_RECEIVABLE_TYPES}),
+{_CUSTOMER_BASE},
+per AS (
+  SELECT b.company, b.doc_no, b.fiscal_year, b.line_no, min(cal.period_id) AS period_id
+  FROM base b JOIN cal ON cal.source_system = b.company_source AND cal.variant = b.fy_variant
+   AND cal.pn BETWEEN 1 AND 12 AND cal.fy = b.fiscal_year AND cal.pn = b.period_no
+  GROUP BY b.company, b.doc_no, b.fiscal_year, b.line_no),
+{_rate_pick("r_tl", "b.currency", "b.local_currency", True)},
+{_rate_pick("r_tg", "b.currency", "'USD'", True)}
+SELECT b.company || b.doc_no || CAST(b.fiscal_year AS VARCHAR) || CAST(b.line_no AS VARCHAR) AS activity_id,
+       b.company || b.doc_no || CAST(b.fiscal_year AS VARCHAR) AS batch_id,
+       b.company, b.doc_type, b.debit_credit, b.party AS customer, b.invoice_no,
+       b.company || '---' || b.reconciliation_account || '---' AS gl_account,
+       g.ledger_id, b.entered_on AS entry_ts, b.posted_on AS posting_date, b.item_text, per.period_id,
+       {_guarded("b.controlling_area", "b.profit_centre")} AS profit_centre,
+       {_guarded("b.controlling_area", "b.cost_centre")} AS cost_centre,
+       b.quantity, b.currency AS txn_currency, b.local_currency,
+       CAST(CASE WHEN b.currency = 'USD' THEN 1 ELSE r_tg.derived_rate END AS DECIMAL(18,9)) AS txn_to_group_rate,
+       CAST(CASE WHEN b.currency = b.local_currency THEN 1 ELSE r_tl.derived_rate END AS DECIMAL(18,9))
+         AS txn_to_local_rate,
+       b.local_amt, b.txn_amt, b.group_amt, b.source_system
+FROM base b
+LEFT JOIN ledgers g ON g.ledger_code = b.chart
+LEFT JOIN per USING (company, doc_no, fiscal_year, line_no)
+LEFT JOIN r_tl USING (company, doc_no, fiscal_year, line_no)
+LEFT JOIN r_tg USING (company, doc_no, fiscal_year, line_no)
+"""
+
+
+def _fallback(rate: str, a: str, b: str) -> str:
+    return f"CAST(CASE WHEN ({rate} IS NULL OR {rate} = 0) AND {a} = {b} THEN 1 ELSE {rate} END AS DECIMAL(18,9))"
+
+
+CURRENCY_CONVERSION_SQL = f"""
+WITH rates AS (SELECT * FROM ({_TYPED_RATES}) WHERE rate_type = 'M' AND valid_from IS NOT NULL),
+lines AS ({_LINES}),
+base AS (SELECT l.*, c.currency AS local_currency FROM lines l JOIN companies c ON c.company = l.company),
+{_rate_pick("r_tl", "b.currency", "b.local_currency", True)},
+{_rate_pick("r_tg", "b.currency", "'USD'", True)},
+{_rate_pick("r_lg", "b.local_currency", "'USD'", True)},
+r AS (
+  SELECT b.*, {_fallback("r_tl.derived_rate", "b.currency", "b.local_currency")} AS tl,
+         {_fallback("r_tg.derived_rate", "b.currency", "'USD'")} AS tg,
+         {_fallback("r_lg.derived_rate", "b.local_currency", "'USD'")} AS lg
+  FROM base b
+  LEFT JOIN r_tl USING (company, doc_no, fiscal_year, line_no)
+  LEFT JOIN r_tg USING (company, doc_no, fiscal_year, line_no)
+  LEFT JOIN r_lg USING (company, doc_no, fiscal_year, line_no))
+SELECT company, doc_no, fiscal_year, line_no, currency AS txn_currency, local_currency,
+       tl AS txn_to_local_rate, tg AS txn_to_group_rate, lg AS local_to_group_rate,
+       CAST(CASE WHEN group_amt IS NULL OR group_amt = 0 THEN
+              CASE WHEN local_amt IS NOT NULL AND local_amt <> 0 THEN round(local_amt * lg, 6)
+                   ELSE round(txn_amt * tg, 6) END END AS DECIMAL(38,6)) AS derived_group_amt,
+       CAST(CASE WHEN local_amt IS NULL OR local_amt = 0 THEN round(txn_amt * tl, 6) END AS DECIMAL(38,6))
+         AS derived_local_amt
+FROM r
+"""
+
+PERIOD_DIMENSION_SQL = f"""
+WITH p AS ({FISCAL_PERIOD_LOAD_SQL})
+SELECT CAST(rpad(source_system, 18, '0') AS BIGINT)
+         + row_number() OVER (PARTITION BY source_system ORDER BY period_id) AS period_key,
+       period_id, fiscal_year, coalesce(try_cast(trim(period_no, {_PAD}) AS INTEGER), 0) AS period_no,
+       period_type, period_name,
+       CASE WHEN {_blank("description")} THEN 'NO VALUE' ELSE description END AS description,
+       start_ts, end_ts, year_start,
+       coalesce(half, CASE WHEN quarter IS NULL THEN '0' WHEN quarter IN ('1', '2') THEN '1' ELSE '2' END) AS half,
+       coalesce(quarter, '0') AS quarter, coalesce(month, '0') AS month, variant,
+       CASE WHEN period_type LIKE '%Year%' THEN 'Year' WHEN period_type LIKE '%Month%' THEN 'Month'
+            ELSE period_type END AS standard_type,
+       source_system
+FROM p
+"""
+
+ACCOUNT_DIMENSION_SQL = f"""
+WITH acc AS ({GL_ACCOUNT_LOAD_SQL}),
+types AS ({GL_ACCOUNT_TYPES_SQL}),
+rows_ AS (SELECT a.*, t.type_name, t.description AS type_description
+          FROM acc a LEFT JOIN types t ON t.type_code = a.type_code),
+keyed AS (
+  SELECT *, CAST(rpad(source_system, 18, '0') AS BIGINT) + row_number() OVER (
+           PARTITION BY source_system ORDER BY account_id NULLS FIRST, account_name NULLS FIRST,
+           account_description NULLS FIRST, type_code NULLS FIRST, type_name NULLS FIRST,
+           type_description NULLS FIRST) AS account_key
+  FROM rows_)
+SELECT account_key, coalesce(account_id, '?') AS account_id, string_split(account_id, '---')[2] AS natural_account,
+       coalesce(type_code, '?') AS type_code, coalesce(type_name, type_description, 'NO VALUE') AS type_name,
+       coalesce(type_description, type_name, 'NO VALUE') AS type_description,
+       coalesce(account_name, account_description, 'NO VALUE') AS account_name, source_system
+FROM keyed
+UNION ALL
+SELECT DISTINCT -CAST(source_system AS BIGINT), '?', '?', '?', 'NO VALUE', 'NO VALUE', 'NO VALUE', source_system FROM acc
+"""
+
+
+def _labels(domain: str) -> str:
+    return f"""(SELECT code, coalesce(short_text, long_text, 'NO VALUE') AS name,
+           coalesce(long_text, short_text, 'NO VALUE') AS description FROM (
+      SELECT *, row_number() OVER (PARTITION BY code ORDER BY code_key) AS rn
+      FROM code_values WHERE domain = '{domain}' AND lang = 'E') WHERE rn = 1)"""
+
+
+ATTRIBUTE_DIMENSION_SQL = f"""
+WITH t AS ({ACCOUNTING_TRANSACTIONS_SQL}),
+combos AS (
+  SELECT DISTINCT coalesce(t.rate_type, '?') AS rate_type, coalesce(t.doc_type, '?') AS doc_type,
+         CASE WHEN l.debit_credit IS NULL THEN 'NO VALUE' WHEN l.debit_credit = 'S' THEN 'DR'
+              WHEN l.debit_credit = 'H' THEN 'CR' ELSE l.debit_credit END AS entry_code,
+         CASE WHEN t.back_posted = 'X' THEN 'Y' ELSE 'N' END AS back_posted,
+         CASE WHEN t.reversal_code IS NULL OR t.reversal_code = '' THEN '?' ELSE t.reversal_code END AS reversal_code,
+         t.source_system
+  FROM ledger_items l JOIN t ON t.transaction_id = l.company || l.doc_no || CAST(l.fiscal_year AS VARCHAR)),
+entries AS (SELECT * FROM (VALUES ('S', 'Debit'), ('H', 'Credit'), ('DR', 'Debit'), ('CR', 'Credit'))
+            AS e(entry_code, entry_name))
+SELECT CAST(rpad(c.source_system, 18, '0') AS BIGINT) + row_number() OVER (
+         PARTITION BY c.source_system ORDER BY c.rate_type, c.doc_type, c.entry_code, c.back_posted, c.reversal_code)
+         AS attribute_key,
+       c.rate_type, coalesce(rl.name, 'NO VALUE') AS rate_type_name, c.doc_type,
+       coalesce(dl.name, 'NO VALUE') AS doc_type_name, coalesce(dl.description, 'NO VALUE') AS doc_type_description,
+       c.entry_code, coalesce(e.entry_name, 'NO VALUE') AS entry_name, c.back_posted, c.reversal_code,
+       coalesce(vl.name, 'NO VALUE') AS reversal_name, c.source_system
+FROM combos c
+LEFT JOIN {_labels("rate_type")} rl ON rl.code = c.rate_type
+LEFT JOIN {_labels("doc_type")} dl ON dl.code = c.doc_type
+LEFT JOIN {_labels("reversal_reason")} vl ON vl.code = c.reversal_code
+LEFT JOIN entries e ON e.entry_code = c.entry_code
+UNION ALL
+SELECT DISTINCT -CAST(source_system AS BIGINT), '?', 'NO VALUE', '?', 'NO VALUE', 'NO VALUE', '?', 'NO VALUE', 'N',
+       '?', 'NO VALUE', source_system FROM combos
+"""
+
+UNKNOWN_MEMBER_USAGE_SQL = f"""
+WITH lines AS ({_LINES}),
+acc AS ({GL_ACCOUNT_LOAD_SQL}),
+seg AS ({BUSINESS_SEGMENTS_SQL}),
+per AS ({PERIOD_OF_POSTING_SQL}),
+counts AS (
+  SELECT 'account' AS dimension, count(*) AS n FROM lines l
+   WHERE l.company || '---' || l.account || '---' NOT IN (SELECT account_id FROM acc)
+  UNION ALL
+  SELECT 'segment', count(*) FROM lines l
+   WHERE {_blank("l.segment")} OR l.segment NOT IN (SELECT segment_code FROM seg)
+  UNION ALL
+  SELECT 'period', count(*) FROM lines l LEFT JOIN per p ON p.company = l.company AND p.posted_on = l.posted_on
+   WHERE p.period_id IS NULL)
+SELECT dimension, CAST(n AS BIGINT) AS unknown_lines, CAST((SELECT count(*) FROM lines) AS BIGINT) AS lines FROM counts
+"""

@@ -31,6 +31,13 @@ CASES = {
     "email_person_lookup": (eq.email_person_lookup, sql.EMAIL_PERSON_LOOKUP_SQL),
     "distinct_value_counts": (fq.distinct_value_counts, sql.DISTINCT_VALUE_COUNTS_SQL),
     "single_partition_replace": (fq.single_partition_replace, sql.SINGLE_PARTITION_REPLACE_SQL),
+    "receivables_payments": (fq.receivables_payments, sql.RECEIVABLES_PAYMENTS_SQL),
+    "subledger_activity": (fq.subledger_activity, sql.SUBLEDGER_ACTIVITY_SQL),
+    "currency_conversion": (fq.currency_conversion, sql.CURRENCY_CONVERSION_SQL),
+    "period_dimension": (fq.period_dimension, sql.PERIOD_DIMENSION_SQL),
+    "account_dimension": (fq.account_dimension, sql.ACCOUNT_DIMENSION_SQL),
+    "attribute_dimension": (fq.attribute_dimension, sql.ATTRIBUTE_DIMENSION_SQL),
+    "unknown_member_usage": (fq.unknown_member_usage, sql.UNKNOWN_MEMBER_USAGE_SQL),
 }
 
 
