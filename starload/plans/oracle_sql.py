@@ -492,3 +492,179 @@ counts AS (
    WHERE p.period_id IS NULL)
 SELECT dimension, CAST(n AS BIGINT) AS unknown_lines, CAST((SELECT count(*) FROM lines) AS BIGINT) AS lines FROM counts
 """
+
+
+# ---------------------------------------------------------------- change stream
+# Field count of every change topic.
+TOPIC_FIELD_COUNTS = {
+    "esc_header": 28, "esc_device": 23, "esc_event": 9, "esc_availability": 11, "esc_action": 11,
+    "esc_problem_item": 3, "esc_knowledge": 4, "esc_capacity": 4, "esc_restart": 4, "esc_contact": 12,
+}
+_MSG_PAD = "' ' || chr(9) || chr(13) || chr(10)"
+_COUNTS = ", ".join(f"('{t}', {n})" for t, n in TOPIC_FIELD_COUNTS.items())
+
+MESSAGE_DECODE_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (msg_offset) * FROM change_messages),
+n AS (SELECT * FROM (VALUES {_COUNTS}) AS c(topic, n)),
+j AS (SELECT m.msg_offset, m.topic, m.published_ts, m.value, n.n FROM m JOIN n ON n.topic = m.topic
+      WHERE json_valid(m.value)),
+a AS (SELECT * FROM j WHERE json_type(value) = 'ARRAY'),
+r AS (SELECT a.msg_offset, a.topic, a.published_ts, a.n, CAST(e.key AS INTEGER) + 1 AS row_no, e.value AS row_json
+      FROM a, json_each(a.value) e),
+bad AS (
+  SELECT DISTINCT msg_offset FROM r
+  WHERE json_type(row_json) <> 'ARRAY' OR json_array_length(row_json) <> n
+     OR EXISTS (SELECT 1 FROM json_each(row_json) x WHERE json_type(x.value) NOT IN ('VARCHAR', 'NULL')))
+SELECT msg_offset, topic, CAST(row_no AS INTEGER) AS row_no, published_ts,
+       list_transform(from_json(row_json, '["VARCHAR"]'),
+                      lambda x: CASE WHEN trim(x, {_MSG_PAD}) = 'NULL' THEN NULL ELSE trim(x, {_MSG_PAD}) END) AS fields
+FROM r WHERE msg_offset NOT IN (SELECT msg_offset FROM bad)
+"""
+
+
+def _ts_field(i: int) -> str:
+    return f"try_strptime(fields[{i}], '%Y-%m-%d %H:%M:%S')"
+
+
+_ALIASES = f"""
+SELECT alias, min(company_id) AS company_id FROM (
+  SELECT company_id, trim(company, {_PAD}) AS alias FROM companies UNION ALL
+  SELECT company_id, trim(name, {_PAD}) FROM companies UNION ALL
+  SELECT company_id, trim(short_name, {_PAD}) FROM companies UNION ALL
+  SELECT company_id, trim(city, {_PAD}) FROM companies)
+WHERE alias IS NOT NULL GROUP BY alias
+"""
+
+
+def _current(rows: str, key: str, by_time: bool = True) -> str:
+    """Newest version per key and keys numbered by first arrival."""
+    order = "(modified_ts IS NOT NULL) DESC, modified_ts DESC, " if by_time else ""
+    return f"""
+SELECT * EXCLUDE (rn, first_arrival),
+       CAST(row_number() OVER (ORDER BY first_arrival) AS BIGINT) AS surrogate_key FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}msg_offset DESC, row_no DESC) AS rn,
+         min(msg_offset * 1000000 + row_no) OVER (PARTITION BY {key}) AS first_arrival
+  FROM ({rows})) WHERE rn = 1"""
+
+
+_HEADERS = f"""
+SELECT msg_offset, row_no, fields[1] AS escalation_id, fields[2] AS title,
+       try_cast(fields[3] AS INTEGER) AS status_code, try_cast(fields[4] AS INTEGER) AS type_code,
+       try_cast(fields[7] AS INTEGER) AS timeliness_code, fields[5] AS requester_email,
+       {_ts_field(12)} AS opened_ts, {_ts_field(14)} AS closed_ts,
+       substr(replace(replace(replace(fields[20], chr(10), '$#$'), chr(13), '$#$'), chr(31), ' '), 1, 100000)
+         AS description,
+       fields[22] AS group_name, {_ts_field(24)} AS modified_ts,
+       CASE WHEN fields[26] = 't' THEN 'y' WHEN fields[26] = 'f' THEN 'n' END AS major,
+       CASE WHEN fields[27] = 't' THEN 'y' WHEN fields[27] = 'f' THEN 'n' END AS deleted,
+       fields[28] AS company
+FROM decoded WHERE topic = 'esc_header' AND fields[1] IS NOT NULL
+"""
+
+ESCALATION_DIMENSION_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+cur AS ({_current(_HEADERS, "escalation_id")}),
+aliases AS ({_ALIASES})
+SELECT cur.surrogate_key AS escalation_key, escalation_id, title, status_code, type_code, timeliness_code,
+       requester_email, opened_ts, closed_ts, description, group_name, modified_ts, major, deleted, company,
+       CAST(coalesce(a.company_id, -2) AS BIGINT) AS company_id
+FROM cur LEFT JOIN aliases a ON a.alias = cur.company
+"""
+
+_DEVICES = f"""
+SELECT msg_offset, row_no, try_cast(fields[1] AS BIGINT) AS device_id, fields[2] AS escalation_id,
+       fields[3] AS item_name, fields[4] AS asset_org, try_cast(fields[5] AS BIGINT) AS asset_org_id,
+       fields[6] AS support_org, try_cast(fields[7] AS BIGINT) AS support_org_id,
+       try_cast(fields[8] AS BIGINT) AS portfolio_id,
+       CASE WHEN fields[9] = 't' THEN 'y' WHEN fields[9] = 'f' THEN 'n' END AS site_flag,
+       fields[11] AS site_status, {_ts_field(15)} AS outage_start_ts, {_ts_field(16)} AS outage_end_ts,
+       try_cast(fields[17] AS BIGINT) AS outage_id, fields[18] AS device_type,
+       CASE WHEN fields[19] = 't' THEN 'y' WHEN fields[19] = 'f' THEN 'n' END AS primary_flag,
+       {_ts_field(20)} AS modified_ts, fields[21] AS modified_by, fields[22] AS ready_flag,
+       try_cast(fields[23] AS BIGINT) AS instance_id
+FROM decoded WHERE topic = 'esc_device' AND try_cast(fields[1] AS BIGINT) IS NOT NULL
+"""
+
+DEVICE_DIMENSION_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+cur AS ({_current(_DEVICES, "device_id")})
+SELECT surrogate_key AS device_key, device_id, escalation_id, item_name, asset_org, asset_org_id, support_org,
+       support_org_id, portfolio_id, site_flag, site_status, outage_start_ts, outage_end_ts, outage_id, device_type,
+       primary_flag, modified_ts, modified_by, ready_flag, instance_id
+FROM cur
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+d AS (SELECT topic, count(*) AS deliveries, count(DISTINCT msg_offset) AS messages FROM change_messages GROUP BY topic),
+r AS (SELECT topic, count(DISTINCT msg_offset) AS valid_messages, count(*) AS rows_,
+             count(DISTINCT to_json(fields)) AS distinct_rows FROM decoded GROUP BY topic)
+SELECT d.topic, CAST(deliveries AS BIGINT) AS deliveries, CAST(messages AS BIGINT) AS messages,
+       CAST(coalesce(valid_messages, 0) AS BIGINT) AS valid_messages, CAST(coalesce(rows_, 0) AS BIGINT) AS rows,
+       CAST(coalesce(distinct_rows, 0) AS BIGINT) AS distinct_rows
+FROM d LEFT JOIN r ON r.topic = d.topic
+"""
+
+TOPIC_VOLUME_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+m AS (SELECT DISTINCT ON (msg_offset) msg_offset, topic, CAST(timezone('UTC', published_ts) AS DATE) AS day
+      FROM change_messages),
+r AS (SELECT msg_offset, count(*) AS n FROM decoded GROUP BY msg_offset),
+n AS (SELECT * FROM (VALUES {_COUNTS}) AS c(topic, n))
+SELECT m.topic, m.day, CAST(count(*) AS BIGINT) AS messages, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE r.n IS NULL AND m.msg_offset NOT IN (
+         SELECT msg_offset FROM change_messages c WHERE c.value = '[]' OR (json_valid(c.value)
+           AND json_type(c.value) = 'ARRAY' AND json_array_length(c.value) = 0 AND c.topic IN (SELECT topic FROM n))))
+         AS BIGINT) AS rejected
+FROM m LEFT JOIN r ON r.msg_offset = m.msg_offset
+GROUP BY m.topic, m.day
+"""
+
+_CHILD_ESC_FIELD = {"esc_device": 2, "esc_event": 2, "esc_availability": 2, "esc_action": 2, "esc_problem_item": 1,
+                    "esc_knowledge": 1, "esc_capacity": 1, "esc_restart": 1, "esc_contact": 2}
+
+ORPHAN_CHILD_ROWS_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+h AS (SELECT DISTINCT fields[1] AS escalation_id FROM decoded WHERE topic = 'esc_header' AND fields[1] IS NOT NULL),
+c AS ({" UNION ALL ".join(
+    f"SELECT '{t}' AS topic, fields[{i}] AS escalation_id FROM decoded WHERE topic = '{t}'"
+    for t, i in _CHILD_ESC_FIELD.items())})
+SELECT c.topic,
+       CAST(count(*) FILTER (WHERE c.escalation_id IS NOT NULL AND h.escalation_id IS NULL) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT CASE WHEN c.escalation_id IS NOT NULL AND h.escalation_id IS NULL THEN c.escalation_id END)
+            AS BIGINT) AS orphan_escalations,
+       CAST(count(*) FILTER (WHERE c.escalation_id IS NULL) AS BIGINT) AS null_parent_rows
+FROM c LEFT JOIN h ON h.escalation_id = c.escalation_id
+GROUP BY c.topic
+"""
+
+_MODIFIED_FIELD = {"esc_header": (1, 24), "esc_device": (2, 20), "esc_event": (2, 6), "esc_availability": (2, 8),
+                   "esc_action": (2, 9), "esc_contact": (2, 7)}
+
+LAST_MODIFIED_PER_ESCALATION_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+r AS ({" UNION ALL ".join(
+    f"SELECT fields[{e}] AS escalation_id, '{t}' AS topic, fields[{m}] AS modified FROM decoded WHERE topic = '{t}'"
+    for t, (e, m) in _MODIFIED_FIELD.items())})
+SELECT escalation_id, topic, max(modified) AS max_modified, CAST(count(*) AS BIGINT) AS rows
+FROM r WHERE escalation_id IS NOT NULL GROUP BY escalation_id, topic
+"""
+
+_COMPANY_FIELD = {"esc_header": 28, "esc_event": 9, "esc_availability": 11, "esc_action": 11, "esc_contact": 9}
+
+COMPANY_ALIAS_LOOKUP_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+t AS ({" UNION ALL ".join(
+    f"SELECT fields[{i}] AS company_text FROM decoded WHERE topic = '{t}'" for t, i in _COMPANY_FIELD.items())}),
+al AS (
+  SELECT alias, company_id, company FROM (
+    SELECT company_id, company, trim(company, {_PAD}) AS alias FROM companies UNION ALL
+    SELECT company_id, company, trim(name, {_PAD}) FROM companies UNION ALL
+    SELECT company_id, company, trim(short_name, {_PAD}) FROM companies UNION ALL
+    SELECT company_id, company, trim(city, {_PAD}) FROM companies) WHERE alias IS NOT NULL),
+counted AS (SELECT company_text, count(*) AS rows_ FROM t WHERE company_text IS NOT NULL GROUP BY company_text)
+SELECT c.company_text, CAST(coalesce(min(al.company_id), -2) AS BIGINT) AS company_id,
+       CAST(count(DISTINCT al.company) AS BIGINT) AS matches, CAST(c.rows_ AS BIGINT) AS rows
+FROM counted c LEFT JOIN al ON al.alias = c.company_text
+GROUP BY c.company_text, c.rows_
+"""

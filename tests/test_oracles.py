@@ -38,6 +38,14 @@ CASES = {
     "account_dimension": (fq.account_dimension, sql.ACCOUNT_DIMENSION_SQL),
     "attribute_dimension": (fq.attribute_dimension, sql.ATTRIBUTE_DIMENSION_SQL),
     "unknown_member_usage": (fq.unknown_member_usage, sql.UNKNOWN_MEMBER_USAGE_SQL),
+    "message_decode": (eq.message_decode, sql.MESSAGE_DECODE_SQL),
+    "escalation_dimension": (eq.escalation_dimension, sql.ESCALATION_DIMENSION_SQL),
+    "device_dimension": (eq.device_dimension, sql.DEVICE_DIMENSION_SQL),
+    "duplicate_delivery_report": (eq.duplicate_delivery_report, sql.DUPLICATE_DELIVERY_REPORT_SQL),
+    "topic_volume": (eq.topic_volume, sql.TOPIC_VOLUME_SQL),
+    "orphan_child_rows": (eq.orphan_child_rows, sql.ORPHAN_CHILD_ROWS_SQL),
+    "last_modified_per_escalation": (eq.last_modified_per_escalation, sql.LAST_MODIFIED_PER_ESCALATION_SQL),
+    "company_alias_lookup": (eq.company_alias_lookup, sql.COMPANY_ALIAS_LOOKUP_SQL),
 }
 
 
