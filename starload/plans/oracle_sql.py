@@ -668,3 +668,182 @@ SELECT c.company_text, CAST(coalesce(min(al.company_id), -2) AS BIGINT) AS compa
 FROM counted c LEFT JOIN al ON al.alias = c.company_text
 GROUP BY c.company_text, c.rows_
 """
+
+
+def _code_key(domain: str, value: str) -> str:
+    """Lowest code key of a domain whose code equals the value; NULL or '' -2, none 0."""
+    return f"""CAST(CASE WHEN {value} IS NULL OR {value} = '' THEN -2 ELSE coalesce(
+      (SELECT min(code_key) FROM code_values cv WHERE cv.domain = '{domain}' AND cv.code = {value}), 0) END AS BIGINT)"""
+
+
+def _item_key(value: str) -> str:
+    return f"""CAST(CASE WHEN {value} IS NULL OR {value} = '' THEN -2 ELSE coalesce(
+      (SELECT min(item_key) FROM config_items ci
+        WHERE lower(trim(ci.item_name, {_PAD})) = lower(trim({value}, {_PAD}))), 0) END AS BIGINT)"""
+
+
+_EVENTS = f"""
+SELECT msg_offset, row_no, try_cast(fields[1] AS BIGINT) AS event_id, fields[2] AS escalation_id,
+       {_ts_field(3)} AS event_ts, fields[4] AS event_type, fields[5] AS description, {_ts_field(6)} AS modified_ts,
+       fields[7] AS modified_by, fields[8] AS group_name,
+       CASE WHEN fields[9] = 'NRV' THEN 'NORVALE' WHEN fields[9] = 'BRK' THEN 'BRIKSTON' ELSE fields[9] END AS company
+FROM decoded WHERE topic = 'esc_event' AND try_cast(fields[1] AS BIGINT) IS NOT NULL
+"""
+
+EVENT_DIMENSION_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+cur AS ({_current(_EVENTS, "event_id")}),
+aliases AS ({_ALIASES})
+SELECT surrogate_key AS event_key, event_id, escalation_id, event_ts, event_type, description, modified_ts,
+       modified_by, group_name, company, CAST(coalesce(a.company_id, -2) AS BIGINT) AS company_id
+FROM cur LEFT JOIN aliases a ON a.alias = cur.company
+"""
+
+_ACTIONS = f"""
+SELECT msg_offset, row_no, try_cast(fields[1] AS BIGINT) AS action_id, fields[2] AS escalation_id,
+       try_cast(fields[3] AS INTEGER) AS action_no, try_cast(fields[4] AS INTEGER) AS sub_no, fields[5] AS owner_email,
+       fields[6] AS status_code, {_ts_field(7)} AS due_ts, fields[8] AS text, {_ts_field(9)} AS modified_ts,
+       fields[10] AS modified_by, fields[11] AS company
+FROM decoded WHERE topic = 'esc_action' AND try_cast(fields[1] AS BIGINT) IS NOT NULL
+"""
+
+ACTION_DIMENSION_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+cur AS ({_current(_ACTIONS, "action_id")}),
+aliases AS ({_ALIASES})
+SELECT surrogate_key AS action_key, action_id, escalation_id, action_no, sub_no, owner_email,
+       {_code_key("action_status", "status_code")} AS status_key, due_ts, text, modified_ts, modified_by,
+       CAST(coalesce(a.company_id, -2) AS BIGINT) AS company_id
+FROM cur LEFT JOIN aliases a ON a.alias = cur.company
+"""
+
+_OUTAGES = f"""
+SELECT msg_offset, row_no, try_cast(fields[1] AS BIGINT) AS outage_id, fields[2] AS escalation_id,
+       {_ts_field(3)} AS start_ts, {_ts_field(4)} AS end_ts, fields[5] AS type_code, fields[6] AS timeliness_code,
+       fields[7] AS item_name, {_ts_field(8)} AS modified_ts, fields[9] AS modified_by, fields[10] AS report_flag,
+       fields[11] AS company
+FROM decoded WHERE topic = 'esc_availability' AND try_cast(fields[1] AS BIGINT) IS NOT NULL
+"""
+
+AVAILABILITY_DIMENSION_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+cur AS ({_current(_OUTAGES, "outage_id")}),
+aliases AS ({_ALIASES})
+SELECT surrogate_key AS availability_key, outage_id, escalation_id, start_ts, end_ts,
+       {_code_key("outage_type", "type_code")} AS type_key, {_code_key("timeliness", "timeliness_code")} AS timeliness_key,
+       {_item_key("cur.item_name")} AS item_key, modified_ts, modified_by, report_flag,
+       CAST(coalesce(a.company_id, -2) AS BIGINT) AS company_id
+FROM cur LEFT JOIN aliases a ON a.alias = cur.company
+"""
+
+
+def _details(topic: str) -> str:
+    return f"""
+SELECT msg_offset, row_no, fields[1] AS escalation_id, try_cast(fields[2] AS INTEGER) AS record_no,
+       fields[3] AS type_code, fields[4] AS detail
+FROM decoded WHERE topic = '{topic}' AND fields[1] IS NOT NULL AND try_cast(fields[2] AS INTEGER) IS NOT NULL"""
+
+
+def _detail_dimension(topic: str, key: str) -> str:
+    return f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+cur AS ({_current(_details(topic), "escalation_id, record_no", by_time=False)})
+SELECT surrogate_key AS {key}, escalation_id, record_no, detail FROM cur
+"""
+
+
+CAPACITY_ISSUE_DIMENSION_SQL = _detail_dimension("esc_capacity", "capacity_key")
+KNOWLEDGE_UPDATE_DIMENSION_SQL = _detail_dimension("esc_knowledge", "knowledge_key")
+RESTART_SERVICE_DIMENSION_SQL = _detail_dimension("esc_restart", "restart_key")
+
+
+def _detail_fact(topic: str, key: str, domain: str, out: str, live: bool) -> str:
+    live_filter = "AND e.deleted = 'n'" if live else ""
+    return f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+cur AS ({_current(_details(topic), "escalation_id, record_no", by_time=False)}),
+esc AS ({_current(_HEADERS, "escalation_id")})
+SELECT cur.surrogate_key AS {key}, cur.escalation_id, cur.record_no,
+       CAST(coalesce((SELECT min(e.surrogate_key) FROM esc e WHERE e.escalation_id = cur.escalation_id {live_filter}), 0)
+            AS BIGINT) AS escalation_key,
+       {_code_key(domain, "cur.type_code")} AS {out}
+FROM cur
+"""
+
+
+KNOWLEDGE_UPDATE_FACT_SQL = _detail_fact("esc_knowledge", "knowledge_key", "update_type", "update_type_key", True)
+RESTART_FACT_SQL = _detail_fact("esc_restart", "restart_key", "restart_type", "restart_type_key", False)
+
+PROBLEM_ITEM_BRIDGE_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+esc AS ({_current(_HEADERS, "escalation_id")}),
+r AS (SELECT msg_offset, row_no, fields[1] AS escalation_id, fields[3] AS item_name
+      FROM decoded WHERE topic = 'esc_problem_item' AND fields[1] IS NOT NULL),
+k AS (SELECT r.msg_offset * 1000000 + r.row_no AS arrival,
+             CAST(coalesce(e.surrogate_key, 0) AS BIGINT) AS escalation_key, {_item_key("r.item_name")} AS item_key
+      FROM r LEFT JOIN esc e ON e.escalation_id = r.escalation_id),
+pairs AS (SELECT escalation_key, item_key, min(arrival) AS first_arrival FROM k GROUP BY escalation_key, item_key)
+SELECT CAST(row_number() OVER (ORDER BY first_arrival) AS BIGINT) AS bridge_id, escalation_key, item_key FROM pairs
+"""
+
+RECENT_CHANGES_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+cur AS ({_current(_ACTIONS, "action_id")})
+SELECT action_id, escalation_id, modified_ts FROM cur
+WHERE modified_ts >= TIMESTAMP '2016-07-01 00:00:00' - INTERVAL 3 DAY
+"""
+
+CHILDREN_OF_CHANGED_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+cur AS ({_current(_details("esc_restart"), "escalation_id, record_no", by_time=False)}),
+esc AS ({_current(_HEADERS, "escalation_id")})
+SELECT escalation_id, record_no, detail FROM cur
+WHERE escalation_id IN (SELECT escalation_id FROM esc
+                        WHERE modified_ts >= TIMESTAMP '2016-07-01 00:00:00' - INTERVAL 3 DAY)
+"""
+
+CHANGED_FAMILY_EXTRACT_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+dev AS ({_current(_DEVICES, "device_id")}),
+esc AS ({_current(_HEADERS, "escalation_id")}),
+changed AS (
+  SELECT escalation_id FROM esc WHERE modified_ts >= TIMESTAMP '2016-07-01 00:00:00' - INTERVAL 3 DAY
+  UNION SELECT escalation_id FROM dev WHERE modified_ts >= TIMESTAMP '2016-07-01 00:00:00' - INTERVAL 3 DAY)
+SELECT device_id, escalation_id, modified_ts FROM dev
+WHERE escalation_id IN (SELECT escalation_id FROM changed WHERE escalation_id IS NOT NULL)
+"""
+
+DEVICE_WITH_CURRENT_HEADER_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+dev AS ({_current(_DEVICES, "device_id")}),
+esc AS ({_current(_HEADERS, "escalation_id")})
+SELECT d.device_id, d.escalation_id, d.modified_ts AS device_modified_ts,
+       CAST(coalesce(e.surrogate_key, 0) AS BIGINT) AS escalation_key, e.status_code,
+       e.modified_ts AS header_modified_ts
+FROM dev d LEFT JOIN esc e ON e.escalation_id = d.escalation_id
+"""
+
+EVENT_NEIGHBOURS_SQL = f"""
+WITH decoded AS ({MESSAGE_DECODE_SQL}),
+ev AS ({_current(_EVENTS, "event_id")})
+SELECT event_id, escalation_id, event_ts,
+       lag(event_id) OVER w AS prev_event_id, lead(event_id) OVER w AS next_event_id,
+       CAST(count(*) OVER (PARTITION BY escalation_id ORDER BY event_ts ASC NULLS FIRST, event_id
+                           ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) AS INTEGER) AS frame_rows
+FROM ev WHERE escalation_id IS NOT NULL
+WINDOW w AS (PARTITION BY escalation_id ORDER BY event_ts ASC NULLS FIRST, event_id)
+"""
+
+LOOKUP_AUDIT_SQL = f"""
+WITH a AS ({AVAILABILITY_DIMENSION_SQL.replace("modified_ts, modified_by, report_flag,", "modified_ts, modified_by, report_flag, type_code, timeliness_code, item_name, company,", 1)}),
+t AS (
+  SELECT 'type_key' AS target_column, 'type_code' AS source_field, type_key AS k, type_code AS s FROM a UNION ALL
+  SELECT 'timeliness_key', 'timeliness_code', timeliness_key, timeliness_code FROM a UNION ALL
+  SELECT 'item_key', 'item_name', item_key, item_name FROM a UNION ALL
+  SELECT 'company_id', 'company', company_id, company FROM a)
+SELECT target_column, source_field,
+       CAST(count(*) FILTER (WHERE k NOT IN (0, -2)) AS BIGINT) AS matched,
+       CAST(count(*) FILTER (WHERE s IS NULL OR s = '') AS BIGINT) AS null_input,
+       CAST(count(*) FILTER (WHERE NOT (s IS NULL OR s = '') AND k IN (0, -2)) AS BIGINT) AS missed
+FROM t GROUP BY target_column, source_field
+"""

@@ -46,6 +46,21 @@ CASES = {
     "orphan_child_rows": (eq.orphan_child_rows, sql.ORPHAN_CHILD_ROWS_SQL),
     "last_modified_per_escalation": (eq.last_modified_per_escalation, sql.LAST_MODIFIED_PER_ESCALATION_SQL),
     "company_alias_lookup": (eq.company_alias_lookup, sql.COMPANY_ALIAS_LOOKUP_SQL),
+    "event_dimension": (eq.event_dimension, sql.EVENT_DIMENSION_SQL),
+    "action_dimension": (eq.action_dimension, sql.ACTION_DIMENSION_SQL),
+    "availability_dimension": (eq.availability_dimension, sql.AVAILABILITY_DIMENSION_SQL),
+    "capacity_issue_dimension": (eq.capacity_issue_dimension, sql.CAPACITY_ISSUE_DIMENSION_SQL),
+    "knowledge_update_dimension": (eq.knowledge_update_dimension, sql.KNOWLEDGE_UPDATE_DIMENSION_SQL),
+    "restart_service_dimension": (eq.restart_service_dimension, sql.RESTART_SERVICE_DIMENSION_SQL),
+    "knowledge_update_fact": (eq.knowledge_update_fact, sql.KNOWLEDGE_UPDATE_FACT_SQL),
+    "restart_fact": (eq.restart_fact, sql.RESTART_FACT_SQL),
+    "problem_item_bridge": (eq.problem_item_bridge, sql.PROBLEM_ITEM_BRIDGE_SQL),
+    "recent_changes": (eq.recent_changes, sql.RECENT_CHANGES_SQL),
+    "children_of_changed": (eq.children_of_changed, sql.CHILDREN_OF_CHANGED_SQL),
+    "changed_family_extract": (eq.changed_family_extract, sql.CHANGED_FAMILY_EXTRACT_SQL),
+    "device_with_current_header": (eq.device_with_current_header, sql.DEVICE_WITH_CURRENT_HEADER_SQL),
+    "event_neighbours": (eq.event_neighbours, sql.EVENT_NEIGHBOURS_SQL),
+    "lookup_audit": (eq.lookup_audit, sql.LOOKUP_AUDIT_SQL),
 }
 
 
