@@ -177,11 +177,30 @@ def period_by_number(keys: DataFrame, calendar: DataFrame, month_only: bool = Fa
 
 
 def row_frame_neighbours(df: DataFrame, partition: list[str], order: list, ident: str) -> DataFrame:
-    """Previous and next row and the size of the previous-current-next frame."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    frame = w.rowsBetween(-1, 1)
-    return (
-        df.withColumn(f"prev_{ident}", F.lag(ident).over(w))
-        .withColumn(f"next_{ident}", F.lead(ident).over(w))
-        .withColumn("frame_rows", F.count(F.lit(1)).over(frame).cast("int"))
-    )
+    """Previous and next row (by ``ident``) within each ``partition`` group, and the
+    size of the previous-current-next frame.
+
+    Rows get their global position in (partition, order) from the range-partitioned
+    dense numbering, which splits a hot group over many tasks; the neighbours are then
+    equality joins on position +/- 1 within the same group, so no task holds a whole
+    group.
+    """
+    from starload.operators.numbering import dense_number
+
+    numbered = dense_number(df, [*[F.col(p) for p in partition], *order], out="_pos")
+    keys = numbered.select(*[F.col(p).alias(f"_nb_{p}") for p in partition], F.col("_pos").alias("_nb_pos"),
+                           F.col(ident).alias("_nb_id"))
+
+    def neighbour(shift: int, name: str) -> DataFrame:
+        cond = F.col("_pos") + F.lit(shift) == F.col("_nb_pos")
+        for p in partition:
+            cond = cond & F.col(p).eqNullSafe(F.col(f"_nb_{p}"))
+        return cond, name
+
+    out = numbered
+    for shift, name in ((-1, f"prev_{ident}"), (1, f"next_{ident}")):
+        cond, col_name = neighbour(shift, name)
+        out = out.join(keys, cond, "left").withColumn(col_name, F.col("_nb_id")).drop(
+            "_nb_id", "_nb_pos", *[f"_nb_{p}" for p in partition])
+    frame = F.lit(1) + F.col(f"prev_{ident}").isNotNull().cast("int") + F.col(f"next_{ident}").isNotNull().cast("int")
+    return out.withColumn("frame_rows", frame.cast("int")).drop("_pos")

@@ -48,9 +48,12 @@ def pair_events(decoded: DataFrame) -> DataFrame:
 
 
 def number_pairs(pairs: DataFrame) -> DataFrame:
-    """``pair_no`` 1, 2, ... per escalation in emit order."""
-    w = Window.partitionBy("escalation_id").orderBy("emit_offset", "emit_row_no")
-    return pairs.withColumn("pair_no", F.row_number().over(w).cast("int")).select(
+    """``pair_no`` 1, 2, ... per escalation in emit order (skew-safe dense numbering)."""
+    from starload.operators.numbering import dense_number
+
+    numbered = dense_number(pairs, [F.col("emit_offset"), F.col("emit_row_no")], out="pair_no",
+                            group=[F.col("escalation_id")])
+    return numbered.withColumn("pair_no", F.col("pair_no").cast("int")).select(
         "escalation_id", "pair_no", "header_offset", "header_row_no", "device_offset", "device_row_no")
 
 
