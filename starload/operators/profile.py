@@ -54,8 +54,12 @@ def distinct_value_estimates(df: DataFrame, columns: list[str] | None = None) ->
     get exact answers; the choice of columns is a 27-value decision on the driver.
     """
     columns = columns or df.columns
-    sketch = df.agg(*[F.approx_count_distinct(c, SKETCH_RSD).alias(f"_e_{i}") for i, c in enumerate(columns)]).first()
-    estimates = {c: float(sketch[f"_e_{i}"]) for i, c in enumerate(columns)}
+    # one sketch per column group of the unpivoted values keeps each aggregation buffer
+    # at one sketch, instead of one buffer holding every column's registers
+    sketches = _as_values(df, columns).groupBy("column_name").agg(
+        F.approx_count_distinct("value", SKETCH_RSD).alias("_e")).collect()
+    estimates = {c: 0.0 for c in columns}
+    estimates.update({r.column_name: float(r["_e"]) for r in sketches})
     small = [c for c in columns if estimates[c] < EXACT_BELOW]
     spark = df.sparkSession
     est = spark.createDataFrame([(c, estimates[c]) for c in columns], "column_name string, estimate double")
