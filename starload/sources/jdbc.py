@@ -51,3 +51,18 @@ def jdbc_upsert(spark: SparkSession, df: DataFrame, url: str, target: str, keys:
         stmt.close()
     finally:
         conn.close()
+
+
+def jdbc_extract(spark: SparkSession, url: str, manifest: list[dict], properties: dict | None = None) -> DataFrame:
+    """Run each ``{"topic": ..., "sql": ...}`` entry of a manifest as a pushed-down
+    subquery and tag its rows with the topic; rows are returned as text arrays so
+    tables of different shapes stack into one frame of ``topic, fields``."""
+    from pyspark.sql import functions as F
+
+    out = None
+    for entry in manifest:
+        df = spark.read.jdbc(url, f"({entry['sql']}) extract_q", properties=properties or {})
+        tagged = df.select(F.lit(entry["topic"]).alias("topic"),
+                           F.array(*[F.col(c).cast("string") for c in df.columns]).alias("fields"))
+        out = tagged if out is None else out.unionByName(tagged)
+    return out

@@ -66,3 +66,19 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
+
+
+def scan_partition(spark: SparkSession, path: str, source: str, column: str = "source_system") -> DataFrame:
+    """One source system's slice of a table partitioned by source; the equality on the
+    partition column prunes the other partitions' files."""
+    from pyspark.sql import functions as F
+
+    return spark.read.parquet(path).where(F.col(column) == F.lit(source))
+
+
+def run_sql(spark: SparkSession, text: str, views: dict[str, DataFrame] | None = None,
+            params: dict | None = None) -> DataFrame:
+    """Run SQL with named parameters (``:name``) over named intermediate results."""
+    for name, df in (views or {}).items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text, args=params or {})
