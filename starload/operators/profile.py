@@ -51,7 +51,7 @@ def distinct_value_estimates(df: DataFrame, columns: list[str] | None = None) ->
     """Estimated distinct non-NULL values per column from a sketch, exact NULL counts.
 
     Columns whose estimate is small are recounted exactly, so low-cardinality columns
-    get exact answers; the choice of columns is a 27-value decision on the driver.
+    get exact answers; choosing those columns needs only one number per column in the Spark driver.
     """
     columns = columns or df.columns
     # one sketch per column group of the unpivoted values keeps each aggregation buffer

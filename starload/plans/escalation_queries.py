@@ -23,7 +23,7 @@ from starload.sources.tables import Tables
 from starload.sources.writers import overwrite_table
 from starload.streaming.decode import TOPIC_FIELDS, decode_messages, topic_rows
 
-# Reference instant and look-back of the change extracts.
+# Fixed instant and look-back of the change extracts (a parameter, never the clock).
 DEFAULT_NOW = "2016-07-01 00:00:00"
 DEFAULT_DAYS = 3
 

@@ -9,11 +9,12 @@ import time
 import duckdb
 import pytest
 
+from starload.session import build_session
+
+# Collected timestamps are compared in UTC, the session time zone.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from starload.session import build_session  # noqa: E402
-
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 PROJECT_TABLES = ["companies", "fiscal_periods", "fx_rates", "gl_accounts", "code_values", "parties", "doc_headers",
                   "ledger_items", "change_messages", "people", "org_nodes", "config_items"]
