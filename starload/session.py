@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # handling, and Arrow for the few pandas steps.
@@ -42,21 +43,41 @@ def build_session(master: str = "local[*]", app: str = "starload", **conf: str)
 def ensure_work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the session's ``spark.checkpoint.dir``. Only when that is unset (a local
-    session) is a fresh local folder made and registered.
+    It is the session's ``spark.checkpoint.dir``, or else the checkpoint folder the
+    application has set. Only a session whose master is local gets a fresh local folder
+    when neither is there; on a cluster that is an error, as executors could not share it.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root
-    root = spark.conf.get(LOCAL_ROOT_KEY, None)
+    root = spark.conf.get(LOCAL_ROOT_KEY, None) or context.getCheckpointDir()
     if not root:
+        if not context.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="starload-")
         spark.conf.set(LOCAL_ROOT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(os.path.join(root, "checkpoints"))
     return root
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{ensure_work_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a result once to the shared folder and return it read back.
+
+    Like a checkpoint this cuts the lineage and survives lost executors; the files also
+    tell the optimizer the table's size, so it broadcasts only what is small.
+    """
+    path = new_folder(df.sparkSession, label)
+    df.write.partitionBy(*(partition_by or [])).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Write a small intermediate result once to the checkpoint folder and cut its
     lineage, so several lookups built from it do not re-read the large input."""
