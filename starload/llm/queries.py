@@ -5,6 +5,8 @@ Each function takes the session and a folder with one ``<name>.parquet`` per tab
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,13 @@ from starload.llm.language import identify, train
 from starload.llm.mixing import mixed_words
 from starload.llm.near_duplicates import near_duplicate_classes
 from starload.llm.sharding import shard_assignments
+from starload.llm.tokens import token_digests
 from starload.sources.tables import read_table
 
 #: One in so many documents is kept from training, to measure accuracy on.
 FOLDS = 5
+#: The tokenizer of training data, in the folder that TOKENIZER_DIR names, and its document end.
+TOKENIZER, END_OF_DOCUMENT = "byte_bpe_50k.json", 2
 
 
 def held_out() -> Column:
@@ -55,3 +60,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = train(docs.where(~held_out()))
     return identify(docs.select("doc_id", held_out().alias("held_out"), "text"), model).drop("text")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's ids in a written token folder."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return token_digests(read_table(spark, folder, "documents"), tokenizer, END_OF_DOCUMENT)
