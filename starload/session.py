@@ -74,7 +74,7 @@ def store(df: DataFrame, label: str, partition_by: list[str] | None = None) -> D
     tell the optimizer the table's size, so it broadcasts only what is small.
     """
     path = new_folder(df.sparkSession, label)
-    df.write.partitionBy(*(partition_by or [])).parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*(partition_by or [])).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
