@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from starload.llm.decontamination import find_passages
 from starload.llm.language import identify, train
+from starload.llm.language_model import score_documents
 from starload.llm.mixing import mixed_words
 from starload.llm.near_duplicates import near_duplicate_classes
+from starload.llm.pages import extract_text
 from starload.llm.sharding import shard_assignments
 from starload.llm.tokens import token_digests
 from starload.sources.tables import read_table
@@ -66,3 +68,13 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of every document's ids in a written token folder."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return token_digests(read_table(spark, folder, "documents"), tokenizer, END_OF_DOCUMENT)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document against the rest of the corpus."""
+    return score_documents(read_table(spark, folder, "documents"))
