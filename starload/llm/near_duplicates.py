@@ -7,9 +7,11 @@ agree in a slot with probability equal to the probability Jaccard similarity of
 
 Texts with the same words are grouped first and only one of each group goes on.
 Documents that agree in a band of slots share a bucket. Buckets are never expanded to all
-pairs: each is linked to its most widely shared member, and what this leaves apart is
-followed up among the members that are still in different components. All links are
-verified on the whole shingle sets.
+pairs. Each compares its members with the one among them that shares most buckets, the
+likely original of a group of copies; that one leaves, and buckets whose members are still
+in different components go on. This compares all pairs of a bucket of up to five. Copies
+of a copy that are far from the original agree in bands that the original lacks, so they
+also meet in such small buckets. All links are verified on the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -28,8 +30,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Slots per band and bands: a pair at similarity 0.8 shares no band once in 300,000 times.
 ROWS, BANDS = 4, 24
-#: Times a bucket is linked to one member before the rest is compared across components.
-STARS = 3
+#: Members that a bucket's others are compared with, one after the other.
+STARS = 4
+#: Size of the bitmap that marks documents with a bucket in common.
+MARK_BITS = 1 << 26
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,16 +104,31 @@ def _sign():
     return step
 
 
-def _shingle_sets():
+def _marked_ids(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the hashes of all ``doc_id``."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARK_BITS)) + 1
+    rows = ids.select(place.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect()
+    marks = np.zeros((MARK_BITS >> 15, 4096), np.uint8)
+    for part, bits in rows:
+        marks[part - 1] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def _shingle_sets(marks: np.ndarray):
+    """Shingle sets of the texts whose place ``at`` is marked, NULL for the others."""
     def step(batch: pa.RecordBatch) -> list:
+        at = batch.column("at").to_numpy()
+        chosen = (marks[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
         sets = []
-        for _, data, offsets in text_blocks(batch.column("text")):
+        for _, data, offsets in text_blocks(batch.column("text").filter(pa.array(chosen))):
             row, code, _ = shingles(*hash_words(data, offsets))
             # 32 bits: among n shingles about n * n / 2**32 pairs are mistaken for equal
             cut = np.searchsorted(row, np.arange(len(offsets)))
             short = (code >> np.uint64(32)).astype(np.uint32).view(np.int32)
             sets += [short[a:b] for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
-        return [sets]
+        found = iter(sets)
+        return [[next(found) if c else None for c in chosen.tolist()]]
     return step
 
 
@@ -144,28 +163,25 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     full = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     shared = store(banded.join(full, "band"), "buckets")
     wide = shared.groupBy("doc_id").agg(F.sum("members").alias("width"))
-    chosen = docs.select("doc_id", "text").join(wide.select("doc_id"), "doc_id", "left_semi")
-    sets = store(add_columns(chosen, T.StructType([T.StructField("shingles", T.ArrayType(T.IntegerType()))]),
-                             _shingle_sets).select("doc_id", "shingles", F.size("shingles").alias("n")), "shingle-sets")
+    # The bitmap picks these documents without a shuffle of texts; the few others it lets through do no harm.
+    marks = _marked_ids(wide)
+    texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(MARK_BITS)).alias("at"))
+    sets = store(add_columns(texts, T.StructType([T.StructField("shingles", T.ArrayType(T.IntegerType()))]),
+                             lambda: _shingle_sets(marks)).where("shingles is not null").select(
+                                 "doc_id", "shingles", F.size("shingles").alias("n")), "shingle-sets")
     shared = store(shared.join(wide, "doc_id").select("band", "doc_id", "width"), "buckets")
 
     links = member.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
     links, label = store(links, "links"), None
-    for turn in range(STARS + 1):
+    for _ in range(STARS):
         open_ = shared if label is None else _unsettled(shared, label)
-        if turn < STARS:
-            heart = open_.groupBy("band").agg(F.max(F.struct("width", -F.col("doc_id"))).alias("heart")).select(
-                "band", (-F.col("heart.col2")).alias("b"))
-            pairs = open_.join(heart, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
-            # the member at the heart has met all others of its bucket and leaves it
-            shared = store(open_.select("band", "doc_id", "width").join(
-                heart.withColumnRenamed("b", "doc_id"), ["band", "doc_id"], "left_anti"), "buckets")
-        else:
-            other = open_.select("band", F.col("doc_id").alias("b"), F.col("label").alias("label_b"))
-            pairs = open_.join(other, "band").where("label <> label_b and doc_id > b").select(
-                F.col("doc_id").alias("a"), "b").distinct()
-        found = store(_verified(pairs, sets, similarity), "links")
-        links = links.unionByName(found)
+        heart = open_.groupBy("band").agg(F.max(F.struct("width", -F.col("doc_id"))).alias("heart")).select(
+            "band", (-F.col("heart.col2")).alias("b"))
+        pairs = open_.join(heart, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+        # the member at the heart has met all others of its bucket and leaves it
+        shared = store(open_.select("band", "doc_id", "width").join(
+            heart.withColumnRenamed("b", "doc_id"), ["band", "doc_id"], "left_anti"), "buckets")
+        links = links.unionByName(store(_verified(pairs, sets, similarity), "links"))
         label = components(links)
         if shared.isEmpty():
             break
