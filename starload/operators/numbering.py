@@ -30,7 +30,6 @@ def dense_number(
     out: str = "n",
     group: list | None = None,
     partitions: int | None = None,
-    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... in ``order`` (within each ``group`` when given).
 
@@ -40,8 +39,7 @@ def dense_number(
 
     The range-partitioned, position-tagged rows are materialised once (a reliable
     checkpoint) and both the per-partition counts and the numbered rows read them, so
-    the input is computed once; ``materialize_input=False`` skips this for inputs that
-    are already cached or cheap to recompute.
+    the input is computed once and both see the same partitions.
     """
     group = [as_col(g) for g in (group or [])]
     order = [as_col(o) for o in order]
@@ -52,8 +50,7 @@ def dense_number(
         "_dn_pos",
         F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS),
     )
-    if materialize_input:
-        tagged = materialize(tagged)
+    tagged = materialize(tagged)
     counts = tagged.groupBy("_dn_pid").agg(F.count(F.lit(1)).alias("_dn_cnt"))
     before = Window.orderBy("_dn_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_dn_pid", F.coalesce(F.sum("_dn_cnt").over(before), F.lit(0)).alias("_dn_off"))
@@ -80,25 +77,9 @@ def dense_number(
     return result.drop("_dn_pid", "_dn_pos", "_dn_off", "_dn_global", "_dn_first", *gnames, *fnames)
 
 
-def surrogate_keys(df: DataFrame, order: list, out: str, base: Column | int = 0, group: list | None = None,
-                   materialize_input: bool = True) -> DataFrame:
+def surrogate_keys(df: DataFrame, order: list, out: str, base: Column | int = 0, group: list | None = None) -> DataFrame:
     """Keys ``base + 1, base + 2, ...`` in ``order``; ``base`` may be a column such as a
     per-source key range."""
-    numbered = dense_number(df, order, out="_sk_n", group=group, materialize_input=materialize_input)
+    numbered = dense_number(df, order, out="_sk_n", group=group)
     base_col = base if isinstance(base, Column) else F.lit(base).cast("long")
     return numbered.withColumn(out, (base_col + F.col("_sk_n")).cast("long")).drop("_sk_n")
-
-
-def continue_keys(new_rows: DataFrame, existing: DataFrame, keys: list[str], key_col: str, order: list) -> DataFrame:
-    """Give business keys not yet in ``existing`` the keys after its maximum (from 1 on
-    an empty table), in ``order``; known keys keep theirs.
-
-    Returns ``new_rows`` with ``key_col`` filled.
-    """
-    known = existing.select(*keys, key_col)
-    fresh = new_rows.join(known.select(*keys), keys, "left_anti")
-    top = existing.agg(F.coalesce(F.max(key_col), F.lit(0)).cast("long")).first()[0]
-    numbered = dense_number(fresh, order, out="_ck_n")
-    fresh_keyed = numbered.withColumn(key_col, F.lit(top).cast("long") + F.col("_ck_n")).drop("_ck_n")
-    old_keyed = new_rows.join(known, keys, "inner")
-    return old_keyed.unionByName(fresh_keyed)

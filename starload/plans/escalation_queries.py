@@ -444,10 +444,10 @@ CHILD_TOPICS = ["esc_problem_item", "esc_knowledge", "esc_capacity", "esc_restar
 
 def change_poll_extract(spark: SparkSession, folder: str, now: str = DEFAULT_NOW, days: int = DEFAULT_DAYS) -> DataFrame:
     """One poll of the replicated source tables: per table the current rows changed in
-    the look-back window (children by their header's time), published as one message
-    per topic."""
+    the look-back window (children by their header's time), published as messages of a
+    bounded number of rows per topic."""
     from starload.operators.versions import pick_per_key
-    from starload.sources.publish import publish_rows
+    from starload.sources.publish import message_rows, publish_batches
 
     s = Stream(spark, folder)
     start = since(now, days)
@@ -463,7 +463,7 @@ def change_poll_extract(spark: SparkSession, folder: str, now: str = DEFAULT_NOW
         changed = cur.where(F.col("_ts") >= start)
         if topic == "esc_header":
             changed_headers = changed.select("escalation_id")
-        m = publish_rows(changed.withColumn("_topic", F.lit(topic)), topic, "_topic", "msg_offset", names)
+        m = message_rows(changed, topic, F.lit(None), "msg_offset", names)
         messages = m if messages is None else messages.unionByName(m)
     for topic in CHILD_TOPICS:
         names = TOPIC_FIELDS[topic]
@@ -471,15 +471,15 @@ def change_poll_extract(spark: SparkSession, folder: str, now: str = DEFAULT_NOW
         cur = pick_per_key(r.select("escalation_id", "record_no", *names[2:], "msg_offset", "row_no"),
                            ["escalation_id", "record_no"], [F.col("msg_offset"), F.col("row_no")])
         changed = cur.join(changed_headers, "escalation_id", "left_semi")
-        m = publish_rows(changed.withColumn("_topic", F.lit(topic)), topic, "_topic", "msg_offset", names)
+        m = message_rows(changed, topic, F.lit(None), "msg_offset", names)
         messages = messages.unionByName(m)
-    return messages.select("topic", F.lit(None).cast("string").alias("msg_key"), "row_count", "value")
+    return publish_batches(messages).select("topic", F.lit(None).cast("string").alias("msg_key"), "row_count", "value")
 
 
 # ---------------------------------------------------------------- the stream
 def escalation_mart_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the streaming mart over the consumed messages of ``folder`` (resuming from
-    its checkpoint) and return each maintained table's row count."""
+    """Run the streaming mart over the consumed messages of ``folder`` from the start and
+    return each maintained table's row count."""
     from starload.streaming.mart import run_mart
 
     out = warehouse_dir(spark, folder, "mart")

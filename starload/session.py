@@ -86,10 +86,11 @@ def materialize(df):
 
 
 def warehouse_dir(spark: SparkSession, input_dir: str, name: str = "warehouse") -> str:
-    """Folder for tables written from the inputs in ``input_dir``.
+    """A new folder for tables written from the inputs in ``input_dir``.
 
-    Each input folder gets its own warehouse, so loads of different inputs never
-    overwrite each other's partitions.
+    Every call has its own, so an earlier result stays readable when a load runs again,
+    and changed inputs never meet old partitions. Pass an explicit folder to the loads
+    that should continue one.
     """
     tag = hashlib.sha1(os.path.abspath(input_dir).encode()).hexdigest()[:12]
-    return os.path.join(ensure_work_root(spark), name, tag)
+    return new_folder(spark, f"{name}-{tag}")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,19 +31,11 @@ def overwrite_static(df: DataFrame, path: str, partition: dict[str, str]) -> Dat
     """Replace exactly one named partition (``{"source_system": "2204103"}``).
 
     Only rows of that partition are written, whatever else ``df`` holds; the other
-    partitions are untouched. Returns the table read back.
+    partitions are untouched, and without such rows it ends up empty. Returns the table read back.
     """
-    cond = None
-    for k, v in partition.items():
-        c = F.col(k) == F.lit(v)
-        cond = c if cond is None else cond & c
-    part = df.where(cond)
-    (
-        part.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition.keys())
-        .parquet(path)
-    )
+    cond = reduce(lambda x, y: x & y, [F.col(k) == F.lit(v) for k, v in partition.items()])
+    folder = "/".join([path, *(f"{k}={quote(str(v), safe=' ')}" for k, v in partition.items())])
+    df.where(cond).drop(*partition).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
     return read_partitioned(df, path)
 
 

@@ -6,7 +6,6 @@ import os
 import tempfile
 import time
 
-import duckdb
 import pytest
 
 from starload.session import build_session
@@ -15,15 +14,6 @@ from starload.session import build_session
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-PROJECT_TABLES = ["companies", "fiscal_periods", "fx_rates", "gl_accounts", "code_values", "parties", "doc_headers",
-                  "ledger_items", "change_messages", "people", "org_nodes", "config_items"]
-
-
-def data_folder(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="starload-tests-")
@@ -39,43 +29,3 @@ def spark():
     session.sparkContext.setCheckpointDir(os.path.join(work, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per input table of ``folder``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in PROJECT_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    import datetime as dt
-    import math
-
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple]):
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    from collections import Counter
-
-    a, e = Counter(actual), Counter(expected)
-    missing = list((e - a).elements())[:5]
-    extra = list((a - e).elements())[:5]
-    assert not missing and not extra, f"missing {missing}\nextra {extra}"

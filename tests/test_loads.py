@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import data_folder, duck
+from table_helpers import data_folder, duck
 from starload.plans import finance_queries as fq
 from starload.plans import oracle_sql as sql
 from starload.plans.finance_load import LOAD_ORDER, FinanceLoad

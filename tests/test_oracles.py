@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_folder, duck, rows_of_duck, rows_of_spark
+from table_helpers import assert_same_rows, data_folder, duck, rows_of_duck, rows_of_spark
 from starload.plans import escalation_queries as eq
 from starload.plans import finance_queries as fq
 from starload.plans import oracle_sql as sql

@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from table_helpers import data_folder
 from starload.plans import escalation_queries as eq
 from starload.plans import escalations as esc
 from starload.sources.tables import CHANGE_MESSAGES_SCHEMA

@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from table_helpers import data_folder
 from starload.operators import profile
 from starload.plans import escalation_queries as eq
 from starload.plans import finance_queries as fq
