@@ -33,20 +33,32 @@ def ngrams(hashes: np.ndarray, order: int) -> list[np.ndarray]:
 
 def _explode_ngrams(order: int):
     def step(batch: pa.RecordBatch) -> list:
-        rows = []
-        for _, data, offsets in text_blocks(batch.column("text")):
-            hashes, first = hash_words(data, offsets)
-            for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-                grams = []
-                for n, code in enumerate(ngrams(hashes[a:b], order)):
-                    _, inverse, own = np.unique(code, return_inverse=True, return_counts=True)
-                    at = np.arange(n, b - a) * order + n
-                    grams += [{"gram": g, "at": k, "own": o} for g, k, o in zip(code.view(np.int64).tolist(), at.tolist(), own[inverse].tolist())]
-                rows.append(grams)
-        return [rows]
+        parts = [_block_ngrams(*hash_words(data, offsets), order) for _, data, offsets in text_blocks(batch.column("text"))]
+        counts, grams, places, own = (np.concatenate(x) for x in zip(*parts))
+        rows = pa.StructArray.from_arrays([pa.array(grams.view(np.int64)), pa.array(places, pa.int32()), pa.array(own, pa.int32())],
+                                          ["gram", "at", "own"])
+        return [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), rows)]
     return step
 
 
+def _block_ngrams(hashes: np.ndarray, first: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
+    """``n-grams of each row``, and for every n-gram its hash, its place and how often its row has it."""
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    position = np.arange(len(hashes)) - first[row]
+    rows, grams, places = [], [], []
+    for n, code in enumerate(ngrams(hashes, order)):
+        inside = position[n:] >= n  # not reaching back into the text before
+        rows.append(row[n:][inside])
+        places.append((position[n:][inside] * order + n).astype(np.int32))
+        grams.append(code[inside])
+    row, gram, place = np.concatenate(rows), np.concatenate(grams), np.concatenate(places)
+    by_row = np.lexsort((gram, row))
+    row, gram, place = row[by_row], gram[by_row], place[by_row]
+    head = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (gram[1:] != gram[:-1]))) if len(row) else row
+    run = np.diff(np.append(head, len(row)))
+    return np.bincount(row, minlength=len(first) - 1), gram, place, np.repeat(run, run).astype(np.int32)
+
+
 def backoff_score(at: np.ndarray, others: np.ndarray, words: int, total: int, order: int, alpha: float) -> float:
     """Sum of the natural logarithms of a document's word scores.
 
