@@ -172,3 +172,27 @@ def test_scores_rise_with_what_other_texts_share(spark):
     assert got[1].log_score == pytest.approx(np.log(1 / 13 * 0.16) + np.log(0.4))
     assert got[3].per_word < got[2].per_word < got[1].per_word
     assert (got[4].n_words, got[4].log_score, got[5].n_words) == (0, None, 0)
+
+
+def test_scores_equal_brute_force_over_many_blocks_and_parts(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_GRAMS", 5000)
+    monkeypatch.setattr(language_model, "TEXT_BYTES", 3000)
+    texts = [words_of(r[1]) for r in made_up_rows()]
+    def grams(w):
+        return Counter(tuple(w[i:i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    everything = sum((grams(w) for w in texts), Counter())
+    total, expected = sum(map(len, texts)), []
+    for r, w in zip(made_up_rows(), texts):
+        own, score = grams(w), 0.0
+        others = lambda *g: everything[g] - own[g]
+        for i in range(len(w)):
+            for n in range(min(3, i + 1), 0, -1):
+                g = tuple(w[i - n + 1:i + 1])
+                if n > 1 and others(*g) and others(*g[:-1]):
+                    score += np.log(others(*g) / others(*g[:-1])) + (3 - n) * np.log(0.4)
+                    break
+                if n == 1:
+                    score += np.log(max(others(*g), 0.5) / total) + 2 * np.log(0.4)
+        expected.append((r[0], len(w), pytest.approx(score) if w else None))
+    rows = language_model.score_documents(docs).collect()
+    assert sorted((r.doc_id, r.n_words, r.log_score) for r in rows) == sorted(expected, key=lambda x: x[0])
