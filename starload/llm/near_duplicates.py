@@ -6,12 +6,12 @@ earliest, and a shingle stops once its next arrival can't win any slot. Two sign
 agree in a slot with probability equal to the probability Jaccard similarity of the sets.
 
 Texts with the same words are grouped first and only one of each group goes on.
-Documents that agree in a band of slots share a bucket. Buckets are never expanded to all
-pairs. Each compares its members with the one among them that shares most buckets, the
-likely original of a group of copies; that one leaves, and buckets whose members are still
-in different components go on. This compares all pairs of a bucket of up to five. Copies
-of a copy that are far from the original agree in bands that the original lacks, so they
-also meet in such small buckets. All links are verified on the whole shingle sets.
+Documents that agree in a band of slots share a bucket. All its members are compared with
+the one among them that shares most buckets, the likely original of a group of copies,
+which settles most buckets. In the others every two members of different components are
+compared, in blocks of bounded size: members outside a bucket's largest component meet
+all others, and copies inside that component never meet each other again. All links are
+verified on the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Slots per band and bands: a pair at similarity 0.8 shares no band once in 300,000 times.
 ROWS, BANDS = 4, 24
-#: Members that a bucket's others are compared with, one after the other.
-STARS = 4
+#: Members of a bucket that are compared with as many others at once, and shingles counted at once.
+BLOCK_MEMBERS, BLOCK_SHINGLES = 1024, 4096
 #: Size of the bitmap that marks documents with a bucket in common.
 MARK_BITS = 1 << 26
 
@@ -169,32 +169,60 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     sets = store(add_columns(texts, T.StructType([T.StructField("shingles", T.ArrayType(T.IntegerType()))]),
                              lambda: _shingle_sets(marks)).where("shingles is not null").select(
                                  "doc_id", "shingles", F.size("shingles").alias("n")), "shingle-sets")
-    shared = store(shared.join(wide, "doc_id").select("band", "doc_id", "width"), "buckets")
-
     links = member.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-    links, label = store(links, "links"), None
-    for _ in range(STARS):
-        open_ = shared if label is None else _unsettled(shared, label)
-        heart = open_.groupBy("band").agg(F.max(F.struct("width", -F.col("doc_id"))).alias("heart")).select(
-            "band", (-F.col("heart.col2")).alias("b"))
-        pairs = open_.join(heart, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
-        # the member at the heart has met all others of its bucket and leaves it
-        shared = store(open_.select("band", "doc_id", "width").join(
-            heart.withColumnRenamed("b", "doc_id"), ["band", "doc_id"], "left_anti"), "buckets")
-        links = links.unionByName(store(_verified(pairs, sets, similarity), "links"))
-        label = components(links)
-        if shared.isEmpty():
-            break
+    ranked = shared.join(wide, "doc_id")
+    heart = ranked.groupBy("band").agg(F.max(F.struct("width", -F.col("doc_id"))).alias("heart")).select(
+        "band", (-F.col("heart.col2")).alias("b"))
+    pairs = shared.join(heart, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    links = store(links.unionByName(_verified(pairs, sets, similarity)), "links")
+    found = store(_remaining_links(shared.select("band", "doc_id"), components(links), sets, similarity), "links")
+    label = components(links.unionByName(found))
     classes = signed.select("doc_id").join(label.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return classes.select("doc_id", F.coalesce("label", "doc_id").alias("class_id"))
 
 
-def _unsettled(shared: DataFrame, label: DataFrame) -> DataFrame:
-    """Members of the buckets that still hold more than one component, with their label."""
-    rows = shared.select("band", "doc_id", "width").join(label.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", "width", F.coalesce("label", "doc_id").alias("label"))
-    mixed = rows.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    return store(rows.join(mixed.select("band"), "band", "left_semi"), "buckets")
+def _remaining_links(shared: DataFrame, label: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` that join the components within each bucket as far as its members are similar."""
+    rows = shared.join(label.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("label", "doc_id").alias("label"))
+    sizes = rows.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("members")).where("members > main.n")
+    blocks = sizes.select("band", F.col("main.label").alias("main"), F.ceil(F.col("main.n") / BLOCK_MEMBERS).alias("mains"),
+                          F.ceil((F.col("members") - F.col("main.n")) / BLOCK_MEMBERS).alias("others"))
+    place = F.xxhash64("doc_id")
+    own = F.when(F.col("label") == F.col("main"), F.pmod(place, F.col("mains"))).otherwise(
+        F.col("mains") + F.pmod(place, F.col("others")))
+    met = F.filter(F.sequence(F.lit(0), F.col("mains") + F.col("others") - 1),
+                   lambda k: (k != F.col("own")) & (F.greatest(k, F.col("own")) >= F.col("mains")))
+    placed = rows.join(blocks, "band").withColumn("own", own).select("band", "doc_id", "label", "own", F.explode(met).alias("met"))
+    compared = placed.join(sets, "doc_id").select(
+        "band", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "doc_id", "label", "shingles")
+    return compared.groupBy("band", "low", "high").applyInArrow(_compare(similarity), "a long, b long").distinct()
+
+
+def _compare(similarity: float):
+    def run(rows: pa.Table) -> pa.Table:
+        ids, label = rows.column("doc_id").to_numpy(), rows.column("label").to_numpy()
+        lists = rows.column("shingles").combine_chunks()
+        size = lists.value_lengths().to_numpy()
+        _, code, seen = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = seen[code] > 1
+        owner, column = np.repeat(np.arange(len(ids)), size)[shared], (np.cumsum(seen > 1) - 1)[code[shared]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        common = np.zeros((len(ids), len(ids)))
+        for start in range(0, int(column.max(initial=-1)) + 1, BLOCK_SHINGLES):
+            a, b = np.searchsorted(column, [start, start + BLOCK_SHINGLES])
+            has = np.zeros((len(ids), BLOCK_SHINGLES), np.float32)
+            has[owner[a:b], column[a:b] - start] = 1
+            common += has @ has.T
+        joined = (common >= similarity * (size[:, None] + size - common)) | (label[:, None] == label)
+        least, before = np.arange(len(ids)), None
+        while before is None or (least != before).any():
+            before, least = least, np.where(joined, least, len(ids)).min(axis=1)
+        new = label != label[least]
+        return pa.table({"a": ids[new], "b": ids[least[new]]})
+    return run
 
 
 def unique_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

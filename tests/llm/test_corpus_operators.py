@@ -92,6 +92,20 @@ def test_near_duplicates_equal_brute_force(docs):
     assert kept.count() == len(set(got.values())) and kept.columns == docs.columns
 
 
+def test_copies_are_found_among_many_texts_with_a_common_passage(spark, monkeypatch):
+    """Made-up texts that all share a passage fill common buckets without being near-duplicates."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 16)
+    rng = random.Random(8)
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, rows = words(120), []
+    for k in range(0, 240, 2):
+        own = words(60)
+        rows += [(k, " ".join(passage + own)), (k + 1, " ".join(passage + (own[:-5] + words(5) if k % 3 else words(60))))]
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: k - 1 if k % 2 and (k - 1) % 3 else k for k in range(240)}
+
+
 def test_passages_equal_brute_force_in_any_number_of_groups(spark, docs):
     long, short = words_of(made_up_rows()[10][1]), words_of(made_up_rows()[20][1])
     items = spark.createDataFrame([(1, " ".join(long[100:130])), (2, " ".join(short[:2]).upper()), (3, None), (4, ""), (None, "the"),
