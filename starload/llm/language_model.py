@@ -25,7 +25,7 @@ from starload.session import store
 ORDER = 3
 BACKOFF = 0.4
 #: UTF-8 bytes of text in a block, and n-grams in a part of the count table.
-TEXT_BYTES, PART_GRAMS = 8 << 20, 4 << 20
+TEXT_BYTES, PART_GRAMS = 4 << 20, 2 << 20
 #: Bits of an n-gram's hash beyond those that number all words: one in a million
 #: n-grams or so is taken for another one, whatever the size of the corpus.
 SPARE_BITS = 22
