@@ -44,7 +44,10 @@ def jdbc_upsert(spark: SparkSession, df: DataFrame, url: str, target: str, keys:
     staging = f"{target}_stage_{batch_id}"
     df.write.jdbc(url, staging, mode="overwrite", properties=properties or {})
     jvm = spark.sparkContext._jvm
-    conn = jvm.java.sql.DriverManager.getConnection(url)
+    login = jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        login.setProperty(k, str(v))
+    conn = jvm.java.sql.DriverManager.getConnection(url, login)
     try:
         stmt = conn.createStatement()
         stmt.executeUpdate(merge_statement(target, staging, keys, df.columns))
