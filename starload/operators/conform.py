@@ -33,14 +33,24 @@ def conform_to_spec(df: DataFrame, spec: list[tuple[str, str]]) -> DataFrame:
     return df.select(*[_coerce(F.col(name).cast("string"), t).alias(name) for name, t in spec])
 
 
-def audit_columns(df: DataFrame, source: str, job: str, run_ts: str | None = None) -> DataFrame:
-    """Source, job id, create and update times and a delete flag ``n``. ``run_ts``
-    (text) pins the times; without it the current time is used."""
+def audit_columns(df: DataFrame, source: str, job: str, run_ts: str | None = None,
+                  earlier: DataFrame | None = None, keys: list[str] | None = None) -> DataFrame:
+    """Source, creating and updating job, create and update times and a delete flag ``n``.
+    ``run_ts`` (text) pins the times; without it the current time is used.
+
+    ``earlier`` is a former result, unique on ``keys``: its rows keep their creating job and
+    time, and also the updating ones if their ``row_checksum`` has not changed.
+    """
     ts = F.to_timestamp(F.lit(run_ts)) if run_ts else F.current_timestamp()
-    return df.withColumns({
-        "source_name": F.lit(source), "job_id": F.lit(job), "created_ts": ts, "updated_ts": ts,
-        "deleted": F.lit("n"),
-    })
+    values = {"created_by": F.lit(job), "created_ts": ts, "job_id": F.lit(job), "updated_ts": ts}
+    if earlier is not None:
+        old = earlier.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in ["row_checksum", *values]])
+        df = df.join(old, keys, "left")
+        same = F.col("row_checksum") == F.col("_old_row_checksum")
+        kept = {c: F.lit(True) if c.startswith("created") else same for c in values}
+        values = {c: F.coalesce(F.when(kept[c], F.col(f"_old_{c}")), new) for c, new in values.items()}
+    out = df.withColumns({"source_name": F.lit(source), **values, "deleted": F.lit("n")})
+    return out.drop("_old_row_checksum", *[f"_old_{c}" for c in values])
 
 
 def add_unknown_member(dim: DataFrame, key_col: str, source_col: str, codes: list[str], labels: list[str],

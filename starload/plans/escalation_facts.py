@@ -1,150 +1,172 @@
 """Wide escalation facts: the device fact and the escalation fact.
 
-Both are built from current dimension rows (the latest header joined to the latest
-devices, events and actions) with many lookups. Every lookup dimension is first made
-unique on its key (``lookup_key``), and one projection of each dimension serves all of
-its roles, so the facts keep exactly one row per device or escalation.
+Both are built from current dimension rows. Lookups that depend on the header alone run
+once per escalation, and devices then join the result. Every lookup table has one row
+for each key, so the facts keep exactly one row per device or escalation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.keys import row_checksum
 from starload.functions.temporal import day_key
-from starload.operators.lookups import email_key, lookup_any_column, lookup_code, lookup_key
+from starload.functions.text import is_blank, strip_pad
+from starload.operators.conform import audit_columns
+from starload.operators.lookups import NO_MATCH_KEY, NULL_INPUT_KEY, email_key, item_name_key, lookup_code, lookup_key, lookup_live
+from starload.operators.versions import pick_per_key
 from starload.plans import escalations as esc
 from starload.sources.tables import Tables
 
 # Name written into the audit columns of the facts.
 SOURCE_NAME = "escalation_stream"
+# The process that all escalations belong to.
+PROCESS = "Major Incident Management"
+
+DAYS = {"next_meeting_day": "next_meeting_ts", "discovered_day": "discovered_ts", "engaged_day": "engaged_ts",
+        "requested_day": "requested_ts", "opened_day": "opened_ts", "restored_day": "restored_ts",
+        "closed_day": "closed_ts", "cancelled_day": "cancelled_ts"}
+PERSONS = {"owner_person_key": "owner_email", "creator_person_key": "creator_email",
+           "requester_person_key": "requester_email"}
+HEADER_CODES = ["status_key", "esc_type_key", "timeliness_key", "engagement_key", "warranty_key"]
+HEADER_KEYS = ["group_key", *PERSONS, *HEADER_CODES]
+AUDIT_COLUMNS = ["row_checksum", "source_name", "instance_id", "source_modified_ts", "created_by", "created_ts",
+                 "job_id", "updated_ts", "deleted"]
+
+
+def _filled(c: str) -> Column:
+    """The trimmed text, NULL if blank."""
+    return F.when(~is_blank(c), strip_pad(c))
+
+
+def lookup_master(df: DataFrame, masters: DataFrame, domain: str, code: Column, out: str,
+                  keep: dict[str, str] | None = None) -> DataFrame:
+    """Key of a code in one domain of the masters: the lowest that has the code; a NULL
+    code gives -2, no match 0. ``keep`` names columns to take along from that master."""
+    keep = keep or {}
+    rows = masters.where((F.col("domain") == F.lit(domain)) & F.col("code").isNotNull())
+    found = pick_per_key(rows.select("code", "master_key", *keep), ["code"], [F.col("master_key")], "min").select(
+        F.col("code").alias(f"_code_{out}"), F.col("master_key").alias(f"_key_{out}"),
+        *[F.col(c).alias(name) for c, name in keep.items()])
+    joined = df.withColumn(f"_of_{out}", code).join(found, F.col(f"_of_{out}") == F.col(f"_code_{out}"), "left")
+    key = F.when(F.col(f"_of_{out}").isNull(), NULL_INPUT_KEY).otherwise(F.coalesce(f"_key_{out}", F.lit(NO_MATCH_KEY)))
+    return joined.withColumn(out, key.cast("long")).drop(f"_of_{out}", f"_code_{out}", f"_key_{out}")
+
+
+def lookup_person(df: DataFrame, persons: DataFrame, email: str, out: str) -> DataFrame:
+    """Key of the preferred person of an email; blank gives -2, no match 0."""
+    return lookup_key(df, persons, email_key(email), "email_key", "person_key", out, null_input=is_blank(email))
+
+
+def lookup_org(df: DataFrame, org_nodes: DataFrame, org: str, out: str) -> DataFrame:
+    """Key of an organisation node given as a number or as text; missing gives -2, no match 0."""
+    return lookup_key(df, org_nodes, F.col(org).cast("string"), F.col("org_key").cast("string"), "org_key", out)
+
+
+def header_keys(headers: DataFrame, t: Tables) -> DataFrame:
+    """Current headers with the fields that the stream leaves out, the keys that both
+    facts share (`HEADER_KEYS`) and a day key of each time (`DAYS`)."""
+    details = t.esc_details.withColumnRenamed("item_name", "application_name")
+    extra = [c for c in details.columns if c != "escalation_id"]
+    details = pick_per_key(details, ["escalation_id"], [F.col(c) for c in extra], "max")
+    h = headers.join(details, "escalation_id", "left")
+    h = lookup_master(h, t.esc_masters, "group", _filled("group_name"), "group_key", {"org_id": "_group_org"})
+    persons = esc.email_person_lookup(t.people)
+    for out, email in PERSONS.items():
+        h = lookup_person(h, persons, email, out)
+    for domain, out, code in [("esc_status", "status_key", "status_code"), ("esc_type", "esc_type_key", "type_code"),
+                              ("timeliness", "timeliness_key", "timeliness_code")]:
+        h = lookup_code(h, t.code_values, domain, code, out)
+    h = lookup_master(h, t.esc_masters, "engagement", _filled("engagement_code"), "engagement_key")
+    h = lookup_master(h, t.esc_masters, "warranty", _filled("warranty_code"), "warranty_key")
+    return h.withColumns({day: day_key(ts) for day, ts in DAYS.items()})
+
+
+def device_fact(devices: DataFrame, headers: DataFrame, t: Tables, run_ts: str,
+                earlier: DataFrame | None = None) -> DataFrame:
+    """One row per current device with its current header: ids, keys, 10 day keys, a
+    count of 1 and 9 audit columns (42 columns).
+
+    Keys of a device whose header never arrived are 0. ``earlier`` is a former result;
+    its rows keep their creation values, see `audit_columns`.
+    """
+    h = header_keys(headers, t).select("escalation_id", "escalation_key", *HEADER_KEYS, *DAYS)
+    d = devices.join(h, "escalation_id", "left").withColumns(
+        {c: F.coalesce(c, F.lit(NO_MATCH_KEY)).cast("long") for c in ["escalation_key", *HEADER_KEYS]})
+    d = lookup_master(d, t.esc_masters, "application", item_name_key(_filled("item_name")), "application_key")
+    d = esc.lookup_item(d, t.config_items, "item_name")
+    d = lookup_org(d, t.org_nodes, "asset_org_id", "asset_org_key")
+    d = lookup_org(d, t.org_nodes, "support_org_id", "support_org_key")
+    for domain, code, out in [("region", "region_code", "region_key"), ("failover", "failover_code", "failover_key"),
+                              ("outage_type", "outage_type_code", "outage_type_key"),
+                              ("timeliness", "outage_timeliness_code", "outage_timeliness_key")]:
+        d = lookup_code(d, t.code_values, domain, code, out)
+    d = d.withColumns({"outage_start_day": day_key("outage_start_ts"), "outage_end_day": day_key("outage_end_ts"),
+                       "device_count": F.lit(1)}).withColumnRenamed("modified_ts", "source_modified_ts")
+    business = ["device_id", "device_key", "escalation_id", "escalation_key", "portfolio_id", "application_key",
+                "item_key", "asset_org_key", "support_org_key", *HEADER_KEYS, "region_key", "failover_key",
+                "outage_type_key", "outage_timeliness_key", *DAYS, "outage_start_day", "outage_end_day", "device_count"]
+    d = d.withColumn("row_checksum", row_checksum(*business))
+    return audit_columns(d, SOURCE_NAME, "device_fact", run_ts, earlier, ["device_id"]).select(*business, *AUDIT_COLUMNS)
 
 
-def _person_and_org(df: DataFrame, people: DataFrame, org_nodes: DataFrame, email_col: str, prefix: str) -> DataFrame:
-    """Person key (preferred person of the email) and organisation node key of that
-    person's four level codes (lowest node key); NULL email -2, no match 0."""
-    persons = esc.email_person_lookup(people)
-    df = lookup_key(df, persons, email_key(email_col), F.col("email_key"), F.col("person_key"),
-                    f"{prefix}_person_key", null_input=F.col(email_col).isNull())
-    nodes = org_nodes.select(F.concat_ws("|", "org_l1", "org_l2", "org_l3", "org_l4").alias("_org"), "org_key")
-    person_org = persons.select("person_key", F.concat_ws("|", "org_l1", "org_l2", "org_l3", "org_l4").alias("_org"))
-    org_of_person = person_org.join(nodes, "_org").groupBy("person_key").agg(F.min("org_key").alias("org_key"))
-    return lookup_key(df, org_of_person, F.col(f"{prefix}_person_key"), F.col("person_key"), F.col("org_key"),
-                      f"{prefix}_org_key", null_input=F.col(f"{prefix}_person_key") <= 0)
-
-
-def _audit(df: DataFrame, business: list[str], run_ts: str, job: str) -> DataFrame:
-    """Checksum of the business columns (taken after lookups), then audit columns."""
-    ts = F.to_timestamp(F.lit(run_ts))
-    return (df.withColumn("row_checksum", row_checksum(*business))
-            .withColumn("source_name", F.lit(SOURCE_NAME)).withColumn("job_id", F.lit(job))
-            .withColumn("created_ts", ts).withColumn("updated_ts", ts)
-            .withColumn("created_by", F.lit(job)).withColumn("updated_by", F.lit(job))
-            .withColumn("deleted", F.lit("n")).withColumn("run_ts", ts))
-
-
-AUDIT_COLUMNS = ["row_checksum", "source_name", "job_id", "created_ts", "updated_ts", "created_by", "updated_by",
-                 "deleted", "run_ts"]
-
-
-def device_fact(devices: DataFrame, headers: DataFrame, availability: DataFrame, t: Tables, run_ts: str) -> DataFrame:
-    """One row per current device with its current header: 10 day keys, 17 lookups,
-    a count of 1 and 9 audit columns (42 columns)."""
-    h = headers.select(
-        "escalation_id", "escalation_key", F.col("status_code").alias("h_status_code"),
-        F.col("type_code").alias("h_type_code"), F.col("timeliness_code").alias("h_timeliness_code"),
-        "requester_email", "owner_email", "discovered_ts", "engaged_ts", "opened_ts", "restored_ts", "closed_ts",
-        F.col("company").alias("h_company"), F.col("modified_ts").alias("h_modified_ts"))
-    d = devices.join(h, "escalation_id", "left")
-    d = d.withColumn("escalation_key", F.coalesce("escalation_key", F.lit(0)).cast("long"))
-    codes = t.code_values
-    d = lookup_code(d, codes, "esc_status", "h_status_code", "status_key")
-    d = lookup_code(d, codes, "esc_type", "h_type_code", "esc_type_key")
-    d = lookup_code(d, codes, "timeliness", "h_timeliness_code", "timeliness_key")
-    d = esc.lookup_item(d, t.config_items, "item_name")
-    d = _person_and_org(d, t.people, t.org_nodes, "requester_email", "requester")
-    d = _person_and_org(d, t.people, t.org_nodes, "owner_email", "owner")
-    d = lookup_any_column(d, t.companies, "h_company", "company_id")
-    av = availability.select(F.col("outage_id").alias("_oid"), "availability_key", "type_key", "timeliness_key")
-    d = lookup_key(d, av, "outage_id", "_oid", "availability_key", "availability_key")
-    d = lookup_key(d, av, "outage_id", "_oid", "type_key", "outage_type_key")
-    d = lookup_key(d, av, "outage_id", "_oid", "timeliness_key", "outage_timeliness_key")
-    d = lookup_key(d, t.config_items.select("item_key", F.col("item_type")), "item_key", "item_key", "item_key",
-                   "item_type_key")
-    d = lookup_key(d, t.people.select("employee_no", "person_key"), "modified_by", "employee_no", "person_key",
-                   "modified_by_person_key")
-    d = lookup_code(d, codes, "esc_status", F.col("site_status"), "site_status_key")
-    days = {
-        "outage_start_day": "outage_start_ts", "outage_end_day": "outage_end_ts", "device_modified_day": "modified_ts",
-        "header_modified_day": "h_modified_ts", "discovered_day": "discovered_ts", "engaged_day": "engaged_ts",
-        "opened_day": "opened_ts", "restored_day": "restored_ts", "closed_day": "closed_ts",
-    }
-    for name, c in days.items():
-        d = d.withColumn(name, day_key(c))
-    d = d.withColumn("run_day", day_key(F.to_timestamp(F.lit(run_ts))))
-    lookups = ["status_key", "esc_type_key", "timeliness_key", "item_key", "requester_person_key",
-               "requester_org_key", "owner_person_key", "owner_org_key", "company_id", "availability_key",
-               "outage_type_key", "outage_timeliness_key", "item_type_key", "modified_by_person_key",
-               "site_status_key", "escalation_key"]
-    business = ["device_key", "device_id", "escalation_id", *list(days), "run_day", *lookups]
-    d = d.withColumn("device_count", F.lit(1).cast("int"))
-    d = _audit(d, business + ["device_count"], run_ts, "device_fact")
-    return d.select(*business, "device_count", *AUDIT_COLUMNS)
+# Elapsed times in whole minutes: from discovery to opening and to engagement, from
+# opening to restoration and to closure.
+DURATIONS = {"minutes_to_open": ("discovered_ts", "opened_ts"), "minutes_to_engage": ("discovered_ts", "engaged_ts"),
+             "minutes_to_restore": ("opened_ts", "restored_ts"), "minutes_to_close": ("opened_ts", "closed_ts")}
+
+
+def duration(name: str) -> Column:
+    """One of `DURATIONS`; a missing time gives NULL."""
+    start, end = DURATIONS[name]
+    return F.timestamp_diff("MINUTE", F.col(start), F.col(end)).alias(name)
 
 
 def escalation_durations(headers: DataFrame) -> DataFrame:
-    """Four duration measures per escalation, in seconds: discovery to engagement,
-    request to engagement, opening to restoration and opening to closure. A missing
-    time gives NULL."""
-    def secs(a, b):
-        return (F.unix_timestamp(b) - F.unix_timestamp(a)).cast("long")
-
-    return headers.select(
-        "escalation_key", "escalation_id",
-        secs("discovered_ts", "engaged_ts").alias("time_to_engage_s"),
-        secs("requested_ts", "engaged_ts").alias("request_to_engage_s"),
-        secs("opened_ts", "restored_ts").alias("time_to_restore_s"),
-        secs("opened_ts", "closed_ts").alias("time_to_close_s"),
-    )
-
-
-def escalation_fact(headers: DataFrame, devices: DataFrame, events: DataFrame, actions: DataFrame, t: Tables,
-                    run_ts: str) -> DataFrame:
-    """One row per current escalation: group, application, incident, change and root
-    cause codes, person and organisation keys, code keys, day keys, counts, the four
-    durations and audit columns (46 columns)."""
-    e = headers
-    codes = t.code_values
-    e = lookup_code(e, codes, "esc_status", "status_code", "status_key")
-    e = lookup_code(e, codes, "esc_type", "type_code", "esc_type_key")
-    e = lookup_code(e, codes, "timeliness", "timeliness_code", "timeliness_key")
-    e = _person_and_org(e, t.people, t.org_nodes, "requester_email", "requester")
-    e = _person_and_org(e, t.people, t.org_nodes, "owner_email", "owner")
-    owner = esc.latest_action_owner(headers, actions, t.people).select(
-        "escalation_id", F.col("person_key").alias("action_owner_person_key"))
-    e = e.join(owner, "escalation_id", "left")
-    dev = devices.groupBy("escalation_id").agg(F.count(F.lit(1)).cast("long").alias("device_count"))
-    ev = events.groupBy("escalation_id").agg(F.count(F.lit(1)).cast("long").alias("event_count"))
-    ac = actions.groupBy("escalation_id").agg(F.count(F.lit(1)).cast("long").alias("action_count"))
-    for part in (dev, ev, ac):
-        e = e.join(part, "escalation_id", "left")
-    dur = escalation_durations(headers).drop("escalation_key")
-    e = e.join(dur, "escalation_id", "left")
-    days = {"discovered_day": "discovered_ts", "engaged_day": "engaged_ts", "requested_day": "requested_ts",
-            "opened_day": "opened_ts", "restored_day": "restored_ts", "closed_day": "closed_ts",
-            "cancelled_day": "cancelled_ts", "modified_day": "modified_ts"}
-    for name, c in days.items():
-        e = e.withColumn(name, day_key(c))
-    e = e.select("*", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(f"_{c}") for c in
-                        ("device_count", "event_count", "action_count")]).drop(
-        "device_count", "event_count", "action_count")
-    for c in ("device_count", "event_count", "action_count"):
-        e = e.withColumnRenamed(f"_{c}", c)
-    business = ["escalation_key", "escalation_id", "group_name", "service_id", "incident_id", "change_id",
-                "problem_id", "root_cause", "status_key", "esc_type_key", "timeliness_key", "company_id",
-                "requester_person_key", "requester_org_key", "owner_person_key", "owner_org_key",
-                "action_owner_person_key", *list(days), "device_count", "event_count", "action_count",
-                "time_to_engage_s", "request_to_engage_s", "time_to_restore_s", "time_to_close_s", "major"]
-    e = _audit(e, business, run_ts, "escalation_fact")
-    return e.select(*business, *AUDIT_COLUMNS)
+    """The four elapsed times of every escalation."""
+    return headers.select("escalation_key", "escalation_id", *[duration(name) for name in DURATIONS])
+
+
+def escalation_fact(headers: DataFrame, availability: DataFrame, capacity: DataFrame, t: Tables) -> DataFrame:
+    """One row per current escalation (46 columns): group, service, application, incident,
+    change and root cause, persons, organisations, codes, day keys and elapsed times.
+
+    The primary application gives its owner, end day and criticality; the root cause its
+    qualifier; the latest outage the user who changed it; the last capacity record its type.
+    """
+    masters = t.esc_masters
+    e = header_keys(headers, t)
+    e = lookup_master(e, masters, "service", _filled("service_id"), "service_key")
+    e = esc.lookup_item(e, t.config_items, "application_name")
+    e = lookup_master(e, masters, "application", item_name_key(_filled("application_name")), "application_key",
+                      {"org_id": "_application_org", "grade": "_criticality", "ends_on": "_ends_on"})
+    e = lookup_master(e, masters, "criticality", F.col("_criticality"), "criticality_key")
+    e = lookup_master(e, masters, "incident", _filled("incident_id"), "incident_key")
+    e = lookup_master(e, masters, "change", _filled("change_id"), "change_key")
+    e = lookup_master(e, masters, "problem", _filled("problem_id"), "problem_key")
+    e = lookup_master(e, masters, "problem", _filled("cause_id"), "cause_key", {"grade": "_qualifier"})
+    e = lookup_master(e, masters, "qualifier", F.col("_qualifier"), "cause_qualifier_key")
+    e = lookup_master(e, masters, "process", F.lit(PROCESS), "process_key")
+    e = lookup_org(e, t.org_nodes, "_application_org", "application_org_key")
+    e = lookup_org(e, t.org_nodes, "_group_org", "group_org_key")
+    owner = esc.person_org_lookup(e.select(F.col("owner_email").alias("email")), t.people, t.org_nodes).select(
+        F.col("email").alias("owner_email"), F.col("org_key").alias("owner_org_key"))
+    e = e.join(owner, "owner_email", "left").withColumn(
+        "owner_org_key", F.when(F.col("owner_email").isNull(), NULL_INPUT_KEY).otherwise(F.col("owner_org_key")))
+    changes = masters.where(F.col("domain") == F.lit("change"))
+    e = lookup_live(e, changes, _filled("urgent_change_id"), "code", "master_key", "urgent_change_key")
+    e = lookup_person(e, esc.email_person_lookup(t.people), "urgent_email", "urgent_person_key")
+    outage = pick_per_key(availability.select("escalation_id", "outage_id", "start_ts", F.col("modified_by").alias("_user")),
+                          ["escalation_id"], [F.col("start_ts"), F.col("outage_id")], "max").select("escalation_id", "_user")
+    e = lookup_master(e.join(outage, "escalation_id", "left"), masters, "user", _filled("_user"), "user_key")
+    last = pick_per_key(capacity.select("escalation_id", "record_no", F.col("type_code").alias("_capacity")),
+                        ["escalation_id"], [F.col("record_no")], "max").select("escalation_id", "_capacity")
+    e = lookup_code(e.join(last, "escalation_id", "left"), t.code_values, "capacity_type", "_capacity", "capacity_type_key")
+    return e.select(
+        "escalation_id", "escalation_key", "service_key", F.col("item_key").alias("application_item_key"), "application_key",
+        "incident_id", "incident_key", "change_id", "change_key", "problem_id", "problem_key", "cause_id", "cause_key",
+        *HEADER_KEYS, *DAYS, *[duration(name) for name in DURATIONS], "process_key", "application_org_key",
+        day_key("_ends_on").alias("application_end_day"), "group_org_key", "owner_org_key",
+        F.col("closed_ts").isNotNull().cast("int").alias("closed_count"), "criticality_key", "cause_qualifier_key",
+        "user_key", "urgent_change_key", "urgent_person_key", "capacity_type_key")

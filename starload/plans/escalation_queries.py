@@ -21,7 +21,7 @@ from starload.plans import escalations as esc
 from starload.session import warehouse_dir
 from starload.sources.tables import Tables
 from starload.sources.writers import overwrite_table
-from starload.streaming.decode import TOPIC_FIELDS, decode_messages, topic_rows
+from starload.streaming.decode import TOPIC_FIELDS, check_messages, decode_messages, topic_field, topic_rows
 
 # Fixed instant and look-back of the change extracts (a parameter, never the clock).
 DEFAULT_NOW = "2016-07-01 00:00:00"
@@ -52,8 +52,8 @@ class Stream:
     def escalations(self, full: bool = False) -> DataFrame:
         return esc.escalation_dimension(self.decoded, self.t.companies, full=full)
 
-    def devices(self) -> DataFrame:
-        return esc.device_dimension(self.decoded)
+    def devices(self, full: bool = False) -> DataFrame:
+        return esc.device_dimension(self.decoded, full=full)
 
     def events(self) -> DataFrame:
         return esc.event_dimension(self.decoded, self.t.companies)
@@ -249,16 +249,11 @@ def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
     offset chunks, and across the chunks' own maxima. A hot key's history therefore
     spreads over many window partitions instead of one.
     """
-    s = Stream(spark, folder)
-    parts = []
-    for topic, key in BUSINESS_KEYS.items():
-        r = topic_rows(s.decoded, topic).select(
-            F.lit(topic).alias("topic"), F.col(key).alias("key"), "msg_offset", "row_no",
-            F.try_to_timestamp(F.col("modified_ts"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"))
-        parts.append(r.where(F.col("key").isNotNull() & F.col("ts").isNotNull()))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    decoded = Stream(spark, folder).decoded.where(F.col("topic").isin(*BUSINESS_KEYS))
+    rows = decoded.select(
+        "topic", topic_field(BUSINESS_KEYS).alias("key"), "msg_offset", "row_no",
+        F.try_to_timestamp(topic_field("modified_ts"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"))
+    rows = rows.where(F.col("key").isNotNull() & F.col("ts").isNotNull())
     rows = rows.withColumn("chunk", F.floor(F.col("msg_offset") / F.lit(LATE_CHUNK)))
     inside = Window.partitionBy("topic", "key", "chunk").orderBy("msg_offset", "row_no").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -283,23 +278,15 @@ def orphan_child_rows(spark: SparkSession, folder: str) -> DataFrame:
     s = Stream(spark, folder)
     headers = topic_rows(s.decoded, "esc_header").where(F.col("escalation_id").isNotNull()).select(
         "escalation_id").distinct().withColumn("_has_header", F.lit(True))
-    parts = []
-    for topic in TOPIC_FIELDS:
-        if topic == "esc_header":
-            continue
-        parts.append(topic_rows(s.decoded, topic).select(F.lit(topic).alias("topic"), "escalation_id"))
-    child = parts[0]
-    for p in parts[1:]:
-        child = child.unionByName(p)
-    present = s.decoded.where(F.col("topic") != F.lit("esc_header")).select("topic").distinct()
+    child = s.decoded.where(F.col("topic") != F.lit("esc_header")).select(
+        "topic", topic_field("escalation_id").alias("escalation_id"))
     j = child.join(headers, "escalation_id", "left")
     orphan = F.col("escalation_id").isNotNull() & F.col("_has_header").isNull()
-    g = j.groupBy("topic").agg(
+    return j.groupBy("topic").agg(
         F.count_if(orphan).cast("long").alias("orphan_rows"),
         F.count_distinct(F.when(orphan, F.col("escalation_id"))).cast("long").alias("orphan_escalations"),
         F.count_if(F.col("escalation_id").isNull()).cast("long").alias("null_parent_rows"),
     )
-    return g.join(present, "topic", "left_semi")
 
 
 def open_escalations_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,7 +303,7 @@ def open_escalations_by_day(spark: SparkSession, folder: str) -> DataFrame:
     deltas = e.select(opened.alias("day"), F.lit(1).alias("delta")).unionByName(
         e.where(F.col("closed_ts").isNotNull()).select(F.greatest(closed, opened).alias("day"), F.lit(-1).alias("delta")))
     per_day = deltas.groupBy("day").agg(F.sum("delta").alias("delta"))
-    bounds = e.agg(F.min(opened).alias("lo"), F.max(F.to_date("modified_ts")).alias("hi"))
+    bounds = e.agg(F.min(opened).alias("lo"), F.max(F.to_date("modified_ts")).alias("hi")).where("lo <= hi")
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return days.join(per_day, "day", "left").select(
@@ -333,29 +320,20 @@ def event_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_modified_per_escalation(spark: SparkSession, folder: str) -> DataFrame:
     """Greatest modification text per escalation and topic, compared as text."""
-    s = Stream(spark, folder)
-    parts = []
-    for topic in ["esc_header", "esc_device", "esc_event", "esc_availability", "esc_action", "esc_contact"]:
-        parts.append(topic_rows(s.decoded, topic).select("escalation_id", F.lit(topic).alias("topic"), "modified_ts"))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    timed = [topic for topic, fields in TOPIC_FIELDS.items() if "modified_ts" in fields]
+    rows = Stream(spark, folder).decoded.where(F.col("topic").isin(*timed)).select(
+        topic_field("escalation_id").alias("escalation_id"), "topic", topic_field("modified_ts").alias("modified_ts"))
     return rows.where(F.col("escalation_id").isNotNull()).groupBy("escalation_id", "topic").agg(
         F.max("modified_ts").alias("max_modified"), F.count(F.lit(1)).cast("long").alias("rows"))
 
 
 def topic_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, rows and rejects per topic and publish day."""
-    s = Stream(spark, folder)
-    m = s.t.change_messages.dropDuplicates(["msg_offset"]).select(
-        "msg_offset", "topic", F.to_date("published_ts").alias("day"))
-    rows = s.decoded.groupBy("msg_offset").agg(F.count(F.lit(1)).alias("_rows"))
-    rej = s.rejects.select("msg_offset", F.lit(1).alias("_rej"))
-    j = m.join(rows, "msg_offset", "left").join(rej, "msg_offset", "left")
-    return j.groupBy("topic", "day").agg(
+    checked = check_messages(Tables(spark, folder).change_messages.dropDuplicates(["msg_offset"]))
+    return checked.groupBy("topic", F.to_date("published_ts").alias("day")).agg(
         F.count(F.lit(1)).cast("long").alias("messages"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.sum("_rej"), F.lit(0)).cast("long").alias("rejected"),
+        F.coalesce(F.sum(F.size("rows")), F.lit(0)).cast("long").alias("rows"),
+        F.count("reason").cast("long").alias("rejected"),
     )
 
 
@@ -497,11 +475,11 @@ def device_fact(spark: SparkSession, folder: str, run_ts: str = SNAPSHOT_RUN_TS)
     from starload.plans.escalation_facts import device_fact as build
 
     s = Stream(spark, folder)
-    return build(s.devices(), s.escalations(full=True), s.availability(), s.t, run_ts)
+    return build(s.devices(full=True), s.escalations(full=True), s.t, run_ts)
 
 
-def escalation_fact(spark: SparkSession, folder: str, run_ts: str = SNAPSHOT_RUN_TS) -> DataFrame:
+def escalation_fact(spark: SparkSession, folder: str) -> DataFrame:
     from starload.plans.escalation_facts import escalation_fact as build
 
     s = Stream(spark, folder)
-    return build(s.escalations(full=True), s.devices(), s.events(), s.actions(), s.t, run_ts)
+    return build(s.escalations(full=True), s.availability(), esc.detail_dimension(s.decoded, "capacity", with_type=True), s.t)

@@ -21,7 +21,7 @@ from starload.operators.lookups import (
 )
 from starload.operators.numbering import dense_number
 from starload.operators.versions import pick_per_key
-from starload.streaming.decode import topic_rows
+from starload.streaming.decode import topic_field, topic_rows
 
 # Abbreviations of company cities used on the event stream.
 CITY_ABBREVIATIONS = {"NRV": "NORVALE", "BRK": "BRIKSTON"}
@@ -63,7 +63,7 @@ def header_rows(decoded: DataFrame) -> DataFrame:
     r = topic_rows(decoded, "esc_header").where(F.col("escalation_id").isNotNull())
     return r.select(
         *ARRIVAL, "published_ts", "escalation_id", "title", _int("status_code"), _int("type_code"),
-        _int("timeliness_code"), "requester_email", "requester_org", _ts("discovered_ts"), _ts("engaged_ts"),
+        _int("timeliness_code"), "requester_email", "requester_org", _ts("next_meeting_ts"), _ts("discovered_ts"), _ts("engaged_ts"),
         _ts("requested_ts"), _ts("opened_ts"), _ts("restored_ts"), _ts("closed_ts"), _ts("cancelled_ts"),
         "service_id", "incident_id", "change_id", "problem_id",
         sanitize_text("description", MAX_DESCRIPTION, unit_sep_to_space=True).alias("description"),
@@ -78,8 +78,9 @@ DEVICE_COLUMNS = ["device_id", "escalation_id", "item_name", "asset_org", "asset
                   "instance_id"]
 
 
-def device_rows(decoded: DataFrame) -> DataFrame:
-    """Typed device rows; four code fields are dropped and two flags normalised."""
+def device_rows(decoded: DataFrame, with_codes: bool = False) -> DataFrame:
+    """Typed device rows with two flags normalised; the four code fields only ``with_codes``."""
+    codes = ["region_code", "failover_code", "outage_type_code", F.col("timeliness_code").alias("outage_timeliness_code")]
     r = topic_rows(decoded, "esc_device").withColumn("device_id", try_cast("device_id", "long")).where(
         F.col("device_id").isNotNull())
     return r.select(
@@ -87,7 +88,7 @@ def device_rows(decoded: DataFrame) -> DataFrame:
         "support_org", _long("support_org_id"), _long("portfolio_id"), normalize_flag("site_flag").alias("site_flag"),
         "site_status", _ts("outage_start_ts"), _ts("outage_end_ts"), _long("outage_id"), "device_type",
         normalize_flag("primary_flag").alias("primary_flag"), _ts("modified_ts"), "modified_by", "ready_flag",
-        _long("instance_id"),
+        _long("instance_id"), *(codes if with_codes else []),
     )
 
 
@@ -145,10 +146,11 @@ def escalation_dimension(decoded: DataFrame, companies: DataFrame, full: bool =
     return cur if full else cur.select(*ESCALATION_COLUMNS)
 
 
-def device_dimension(decoded: DataFrame) -> DataFrame:
-    """One current row per device."""
-    cur = newest_versions(device_rows(decoded), ["device_id"])
-    return number_by_first_arrival(cur, "device_key").select("device_key", *DEVICE_COLUMNS)
+def device_dimension(decoded: DataFrame, full: bool = False) -> DataFrame:
+    """One current row per device. ``full`` keeps the code fields (used by the facts)."""
+    cur = newest_versions(device_rows(decoded, with_codes=full), ["device_id"])
+    cur = number_by_first_arrival(cur, "device_key")
+    return cur if full else cur.select("device_key", *DEVICE_COLUMNS)
 
 
 EVENT_COLUMNS = ["event_key", "event_id", "escalation_id", "event_ts", "event_type", "description", "modified_ts",
@@ -299,11 +301,7 @@ def latest_action_owner(escalations: DataFrame, actions: DataFrame, people: Data
 
 def company_alias_lookup(decoded: DataFrame, companies: DataFrame) -> DataFrame:
     """Every company text seen on the stream with its company id and match counts."""
-    topics = ["esc_header", "esc_event", "esc_availability", "esc_action", "esc_contact"]
-    texts = None
-    for t in topics:
-        r = topic_rows(decoded, t).select(F.col("company").alias("company_text"))
-        texts = r if texts is None else texts.unionByName(r)
+    texts = decoded.select(topic_field("company").alias("company_text"))
     counted = texts.where(F.col("company_text").isNotNull()).groupBy("company_text").agg(
         F.count(F.lit(1)).cast("long").alias("rows"))
     from starload.operators.lookups import company_aliases

@@ -106,6 +106,14 @@ def decoded_rows(messages: DataFrame) -> DataFrame:
     return decode_messages(messages)[0]
 
 
+def topic_field(name: str | dict[str, str]) -> Column:
+    """A field of rows of any topic, found by its position in the row's own topic; NULL
+    for topics without it. A dictionary names the field of each topic."""
+    names = name if isinstance(name, dict) else {t: name for t, fields in TOPIC_FIELDS.items() if name in fields}
+    places = F.create_map(*[F.lit(x) for t, n in names.items() for x in (t, TOPIC_FIELDS[t].index(n))])
+    return F.get("fields", places[F.col("topic")])
+
+
 def topic_rows(decoded: DataFrame, topic: str) -> DataFrame:
     """Rows of one topic with their fields as named text columns, plus arrival order."""
     names = TOPIC_FIELDS[topic]
