@@ -516,7 +516,7 @@ def attribute_dimension(transactions: DataFrame, ledger_items: DataFrame, code_v
         "back_posted", "reversal_code", F.coalesce("reversal_name", F.lit(MISSING_LABEL)).alias("reversal_name"),
         "source_system",
     )
-    unknown = combos.select("source_system").distinct().select(
+    unknown = keyed.select("source_system").distinct().select(
         unknown_key("source_system").alias("attribute_key"), F.lit(MISSING_CODE).alias("rate_type"),
         F.lit(MISSING_LABEL).alias("rate_type_name"), F.lit(MISSING_CODE).alias("doc_type"),
         F.lit(MISSING_LABEL).alias("doc_type_name"), F.lit(MISSING_LABEL).alias("doc_type_description"),
@@ -528,11 +528,13 @@ def attribute_dimension(transactions: DataFrame, ledger_items: DataFrame, code_v
 
 
 # ---------------------------------------------------------------- line rates and the fact
-def line_rates(ledger_items: DataFrame, companies: DataFrame, typed_rates: DataFrame) -> DataFrame:
+def line_rates(ledger_items: DataFrame, companies: DataFrame, typed_rates: DataFrame,
+               probes: DataFrame | None = None, columns: list[str] = FACT_LINE_COLUMNS) -> DataFrame:
     """Per distinct line of a known company: the three latest-eligible rates with the
-    identity fallback for NULL or zero rates, and the derived group and local amounts."""
-    probes = _narrow_probes(ledger_items, companies)
-    lines = distinct_lines(ledger_items, FACT_LINE_COLUMNS).join(_company_attrs(companies), "company")
+    identity fallback for NULL or zero rates, and the derived group and local amounts.
+    ``probes`` are the narrow lookup keys of the same lines, if the caller has them."""
+    probes = _narrow_probes(ledger_items, companies) if probes is None else probes
+    lines = distinct_lines(ledger_items, columns).join(_company_attrs(companies), "company")
     rates = rates_for_pairs(typed_rates, DEFAULT_RATE_TYPE)
     lines = _resolve_rates(lines, rates, {
         "_r_tl": ("currency", "local_currency"), "_r_tg": ("currency", GROUP_CURRENCY),
@@ -550,18 +552,24 @@ def line_rates(ledger_items: DataFrame, companies: DataFrame, typed_rates: DataF
         "_r_tl", "_r_tg", "_r_lg")
 
 
+def _numbered_codes(codes: DataFrame, key: str) -> DataFrame:
+    """The distinct codes with keys 1, 2, ... in code order."""
+    return surrogate_keys(codes.distinct(), [F.col(c) for c in codes.columns], key)
+
+
 def gl_line_fact(ledger_items: DataFrame, companies: DataFrame, typed_rates: DataFrame, calendar: DataFrame,
                  transactions: DataFrame, account_dim: DataFrame, attribute_dim: DataFrame, period_dim: DataFrame,
                  segments: DataFrame, ledger_table: DataFrame) -> DataFrame:
-    """One row per ledger line: account, attribute, period, segment, ledger, entity and
-    currency keys (unknown members where nothing matches), dates, three rates and the
-    stated and derived amounts.
+    """One row per ledger line: seven dimension keys (account, attribute, period, segment,
+    currency pair, legal entity and profit centre; the source's unknown member where nothing
+    matches), the ledger, dates, three rates and the stated and derived amounts.
 
     Keys are shared expressions with the dimensions (the same account id and attribute
     codes), and every dimension lookup is a left join on a key-unique dimension, so the
     fact keeps exactly one row per line.
     """
-    lines = line_rates(ledger_items, companies, typed_rates)
+    probes = _narrow_probes(ledger_items, companies)
+    lines = line_rates(ledger_items, companies, typed_rates, probes, [*FACT_LINE_COLUMNS, "profit_centre"])
     lines = lines.withColumn("_account_id", composite_key("company", "account", sep="---", suffix="---"))
     acc = account_dim.where(F.col("account_key") > 0).select(
         F.col("account_id").alias("_acc_id"), F.col("source_system").alias("_acc_src"), "account_key")
@@ -581,11 +589,20 @@ def gl_line_fact(ledger_items: DataFrame, companies: DataFrame, typed_rates: Dat
         cond = cond & (F.col(f"_attr_{c}") == F.col(f"_dim_{c}"))
     lines = lines.join(attr, cond & F.col("rate_type").isNotNull(), "left")
     # period of the posting date, keyed from the narrow probe table
-    lines = _with_period_by_date(lines, calendar, probes=_narrow_probes(ledger_items, companies))
+    lines = _with_period_by_date(lines, calendar, probes=probes)
     per = period_dim.select(F.col("period_id"), F.col("period_key"))
     lines = lines.join(per, "period_id", "left")
-    seg = segments.select(F.col("segment_code").alias("segment")).distinct().withColumn("_seg_known", F.lit(True))
-    lines = lines.join(seg, "segment", "left")
+    seg = segments.select(F.col("segment_code").alias("segment")).where(~is_blank("segment"))
+    lines = lines.join(_numbered_codes(seg, "segment_key"), "segment", "left")
+    pair = [F.coalesce("currency", F.lit(MISSING_CODE)).alias("txn_code"),
+            F.coalesce("local_currency", F.lit(MISSING_CODE)).alias("local_code")]
+    lines = lines.select("*", *pair).join(_numbered_codes(probes.select(*pair), "currency_key"), ["txn_code", "local_code"], "left")
+    entities = legal_entities(companies).select(F.col("entity_no").alias("company"))
+    lines = lines.join(_numbered_codes(entities, "entity_key"), "company", "left")
+    centre = guarded_concat("controlling_area", "profit_centre").alias("profit_centre_code")
+    centres = ledger_items.select("company", "profit_centre").distinct().join(_company_attrs(companies), "company").select(centre)
+    lines = lines.select("*", centre).join(
+        _numbered_codes(centres.where(~is_blank("profit_centre_code")), "profit_centre_key"), "profit_centre_code", "left")
     lines = _with_ledger(lines, ledger_table)
     unknown = unknown_key("source_system")
     return lines.select(
@@ -593,12 +610,14 @@ def gl_line_fact(ledger_items: DataFrame, companies: DataFrame, typed_rates: Dat
         F.coalesce("account_key", unknown).alias("account_key"),
         F.coalesce("attribute_key", unknown).alias("attribute_key"),
         F.coalesce("period_key", unknown).alias("period_key"),
-        F.when(F.col("_seg_known") & ~is_blank("segment"), F.col("segment")).otherwise(F.lit(MISSING_CODE)).alias(
-            "segment_code"),
+        F.coalesce("segment_key", unknown).alias("segment_key"),
+        F.coalesce("currency_key", unknown).alias("currency_key"),
+        F.coalesce("entity_key", unknown).alias("entity_key"),
+        F.coalesce("profit_centre_key", unknown).alias("profit_centre_key"),
+        F.when(F.col("segment_key").isNotNull(), F.col("segment")).otherwise(F.lit(MISSING_CODE)).alias("segment_code"),
         F.coalesce("ledger_id", unknown).alias("ledger_id"),
-        F.col("company").alias("entity_no"),
-        F.coalesce("currency", F.lit(MISSING_CODE)).alias("txn_currency"),
-        F.coalesce("local_currency", F.lit(MISSING_CODE)).alias("local_currency"),
+        F.col("company").alias("entity_no"), "profit_centre_code",
+        F.col("txn_code").alias("txn_currency"), F.col("local_code").alias("local_currency"),
         F.col("posted_on").alias("posting_date"), "doc_date", F.col("entered_on").alias("entry_date"),
         "txn_to_local_rate", "txn_to_group_rate", "local_to_group_rate",
         "local_amt", "txn_amt", "group_amt", "derived_group_amt", "derived_local_amt", "quantity", "source_system",
