@@ -10,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; with it the estimate stays
-# well inside 10% of the exact count.
-SKETCH_RSD = 0.01
-# Columns whose estimate is below this are counted exactly instead.
-EXACT_BELOW = 200
+# Base-2 logarithm of the entries of a distinct-count sketch. Up to that many values are
+# counted exactly; beyond it the estimate's standard deviation is below 1%.
+SKETCH_LOG_ENTRIES = 14
 
 
 def _as_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -48,27 +46,18 @@ def distinct_value_counts(df: DataFrame, columns: list[str] | None = None) -> Da
 
 
 def distinct_value_estimates(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Estimated distinct non-NULL values per column from a sketch, exact NULL counts.
+    """Estimated distinct non-NULL values and exact NULL counts per column, in one pass.
 
-    Columns whose estimate is small are recounted exactly, so low-cardinality columns
-    get exact answers; choosing those columns needs only one number per column in the Spark driver.
+    A theta sketch counts exactly until it is full, so columns with few values get exact
+    answers from the same sketch. An empty table gives zeros.
     """
     columns = columns or df.columns
-    # one sketch per column group of the unpivoted values keeps each aggregation buffer
-    # at one sketch, instead of one buffer holding every column's registers
-    sketches = _as_values(df, columns).groupBy("column_name").agg(
-        F.approx_count_distinct("value", SKETCH_RSD).alias("_e")).collect()
-    estimates = {c: 0.0 for c in columns}
-    estimates.update({r.column_name: float(r["_e"]) for r in sketches})
-    small = [c for c in columns if estimates[c] < EXACT_BELOW]
-    spark = df.sparkSession
-    est = spark.createDataFrame([(c, estimates[c]) for c in columns], "column_name string, estimate double")
-    if small:
-        exact = _as_values(df, small).where(F.col("value").isNotNull()).distinct().groupBy("column_name").agg(
-            F.count(F.lit(1)).cast("double").alias("_exact"))
-        exact = exact.unionByName(
-            spark.createDataFrame([(c, 0.0) for c in small], "column_name string, _exact double")
-        ).groupBy("column_name").agg(F.max("_exact").alias("_exact"))
-        est = est.join(exact, "column_name", "left").select(
-            "column_name", F.coalesce("_exact", "estimate").alias("estimate"))
-    return est.join(null_counts(df, columns), "column_name").select("column_name", "estimate", "null_count")
+    # grouping the unpivoted values keeps one sketch, not one per column, in a buffer
+    value = F.concat(F.lit("="), F.col("value"))  # sketches leave out empty text
+    found = _as_values(df, columns).groupBy("column_name").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_LOG_ENTRIES)).cast("double").alias("estimate"),
+        F.count_if(F.col("value").isNull()).alias("null_count"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("estimate", F.lit(0.0)).alias("estimate"),
+        F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"))
