@@ -150,30 +150,19 @@ def period_of_date(keys: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def period_by_number(keys: DataFrame, calendar: DataFrame, month_only: bool = False) -> DataFrame:
-    """Calendar row with equal source, variant, fiscal year and period number (as
-    integers after trimming); several take the smallest period id.
+def numbered_periods(calendar: DataFrame, month_only: bool = False) -> DataFrame:
+    """One ``period_id`` per ``source_system, variant, fiscal_year, period_no``, the numbers
+    as integers after trimming; several take the smallest id.
 
-    ``keys`` holds distinct ``source_system, variant, fiscal_year, period_no``.
+    The calendar is a fixed-size table, so the result is broadcast to the rows that join it.
     """
-    cal = calendar.select(
-        F.col("source_system").alias("_c_src"), F.col("variant").alias("_c_var"), F.col("period_id").alias("_c_pid"),
-        try_cast(F.btrim(F.col("fiscal_year"), F.lit(" \t")), "int").alias("_c_fy"),
-        try_cast(F.btrim(F.col("period_no"), F.lit(" \t")), "int").alias("_c_pn"),
-    )
+    number = {c: try_cast(F.btrim(F.col(c), F.lit(" \t")), "int") for c in ("fiscal_year", "period_no")}
+    cal = calendar.select("source_system", "variant", *[n.alias(c) for c, n in number.items()], "period_id").where(
+        F.col("fiscal_year").isNotNull() & F.col("period_no").isNotNull())
     if month_only:
-        cal = cal.where(F.col("_c_pn").between(1, 12))
-    cal = pick_per_key(
-        cal.where(F.col("_c_fy").isNotNull() & F.col("_c_pn").isNotNull()),
-        ["_c_src", "_c_var", "_c_fy", "_c_pn"], [F.col("_c_pid")], pick="min",
-    )
-    k = keys.select("source_system", "variant", "fiscal_year", "period_no").distinct()
-    return k.join(
-        F.broadcast(cal),
-        (F.col("source_system") == F.col("_c_src")) & (F.col("variant") == F.col("_c_var"))
-        & (F.col("fiscal_year") == F.col("_c_fy")) & (F.col("period_no") == F.col("_c_pn")),
-        "left",
-    ).select("source_system", "variant", "fiscal_year", "period_no", F.col("_c_pid").alias("period_id"))
+        cal = cal.where(F.col("period_no").between(1, 12))
+    return F.broadcast(pick_per_key(
+        cal, ["source_system", "variant", "fiscal_year", "period_no"], [F.col("period_id")], pick="min"))
 
 
 def row_frame_neighbours(df: DataFrame, partition: list[str], order: list, ident: str) -> DataFrame:

@@ -24,7 +24,7 @@ from starload.functions.text import (
 )
 from starload.operators.numbering import surrogate_keys
 from starload.operators.temporal import (
-    asof_rate, attach_rate, broadcast_if_small, period_by_number, period_of_date, rates_for_pairs,
+    asof_rate, attach_rate, broadcast_if_small, numbered_periods, period_of_date, rates_for_pairs,
 )
 from starload.operators.versions import pick_per_key
 from starload.session import materialize
@@ -195,10 +195,7 @@ def accounting_transactions(doc_headers: DataFrame, companies: DataFrame, fiscal
     docs = latest_documents(doc_headers).where(is_blank("status"))
     c = companies.select("company", "country", F.col("fy_variant").alias("variant"))
     d = docs.join(F.broadcast(c), "company")
-    periods = period_by_number(
-        d.select("source_system", "variant", "fiscal_year", "period_no"), fiscal_periods
-    )
-    j = d.join(periods, ["source_system", "variant", "fiscal_year", "period_no"], "left")
+    j = d.join(numbered_periods(fiscal_periods), ["source_system", "variant", "fiscal_year", "period_no"], "left")
     return j.select(
         composite_key("company", "doc_no", "fiscal_year").alias("transaction_id"),
         "company", "country", "period_id", "doc_type", "header_text", "entered_on", "doc_date", "posted_on",
@@ -388,10 +385,7 @@ def subledger_activity(ledger_items: DataFrame, companies: DataFrame, parties: D
     lines = distinct_lines(raw, PAYMENT_LINE_COLUMNS).join(_company_attrs(companies), "company")
     lines = _with_master(lines, parties, required=True)
     lines = _with_ledger(lines, ledger_table)
-    per = period_by_number(
-        probes.select(F.col("company_source").alias("source_system"), "variant", "fiscal_year", "period_no"),
-        fiscal_periods, month_only=True,
-    ).withColumnRenamed("source_system", "company_source")
+    per = numbered_periods(fiscal_periods, month_only=True).withColumnRenamed("source_system", "company_source")
     lines = lines.join(per, ["company_source", "variant", "fiscal_year", "period_no"], "left")
     lines = _centres(lines)
     rates = rates_for_pairs(typed_rates, DEFAULT_RATE_TYPE)
