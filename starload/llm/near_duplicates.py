@@ -1,9 +1,10 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-A document is a weighted set of word shingles. Every shingle is a Poisson process whose
-rate is its weight: its arrivals fall on random signature slots, each slot keeps the
-earliest, and a shingle stops once its next arrival can't win any slot. Two signatures
-agree in a slot with probability equal to the probability Jaccard similarity of the sets.
+A document is the set of its distinct word shingles. Every shingle is a Poisson process of
+the same rate, however often it occurs: its arrivals fall on random signature slots, each
+slot keeps the earliest, and a shingle stops once its next arrival can't win any slot. Two
+signatures agree in a slot with probability equal to the Jaccard similarity of the sets,
+the measure that links are verified by.
 
 Texts with the same words are grouped first and only one of each group goes on.
 Documents that agree in a band of slots share a bucket. All its members are compared with
@@ -36,8 +37,8 @@ BLOCK_MEMBERS, BLOCK_SHINGLES = 1024, 4096
 MARK_BITS = 1 << 26
 
 
-def shingles(hashes: np.ndarray, first: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``row, shingle, count`` of the distinct shingles of each row, ordered by row.
+def shingles(hashes: np.ndarray, first: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """``row, shingle`` of the distinct shingles of each row, ordered by row.
 
     A row with fewer words than ``size`` has one shingle of all its words.
     """
@@ -55,12 +56,11 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int = SHINGLE) -> tupl
     row, code = row[order], code[order]
     fresh = np.ones(len(row), bool)
     fresh[1:] = (row[1:] != row[:-1]) | (code[1:] != code[:-1])
-    head = np.flatnonzero(fresh)
-    return row[head], code[head], np.diff(np.append(head, len(row)))
+    return row[fresh], code[fresh]
 
 
-def signatures(row: np.ndarray, code: np.ndarray, weight: np.ndarray, rows: int, slots: int) -> np.ndarray:
-    """ProbMinHash signatures (``rows x slots``) of weighted sets; rows without elements stay 0."""
+def signatures(row: np.ndarray, code: np.ndarray, rows: int, slots: int) -> np.ndarray:
+    """ProbMinHash signatures (``rows x slots``) of sets with equal weights; rows without elements stay 0."""
     earliest = np.full(rows * slots, np.inf)
     winner = np.zeros(rows * slots, np.uint64)
     live = np.zeros(rows, bool)
@@ -69,14 +69,14 @@ def signatures(row: np.ndarray, code: np.ndarray, weight: np.ndarray, rows: int,
     while len(row):
         turn += 1
         draw = mix64(code + np.uint64(turn * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
-        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53) / weight
+        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53)
         slot = (((draw & np.uint64(0xFFFF)) * np.uint64(slots)) >> np.uint64(16)).astype(np.int64) + row * slots
         np.minimum.at(earliest, slot, time)
         won = earliest[slot] == time
         winner[slot[won]] = code[won]
         latest = earliest.reshape(rows, slots).max(axis=1)
         on = time < latest[row]
-        row, code, weight, time = row[on], code[on], weight[on], time[on]
+        row, code, time = row[on], code[on], time[on]
     return winner.reshape(rows, slots)
 
 
@@ -92,9 +92,9 @@ def _sign():
                 place = mix64(at.astype(np.uint64) * np.uint64(2) + np.uint64(k + 1))
                 total = np.append(np.uint64(0), np.cumsum(mix64(hashes ^ place), dtype=np.uint64))
                 keys[start : start + rows, k] = (total[first[1:]] - total[first[:-1]]).view(np.int64)
-            row, code, count = shingles(hashes, first)
+            row, code = shingles(hashes, first)
             sizes[start : start + rows] = np.bincount(row, minlength=rows)
-            signed = signatures(row, code, 1 + np.log2(count), rows, ROWS * BANDS).reshape(rows, BANDS, ROWS)
+            signed = signatures(row, code, rows, ROWS * BANDS).reshape(rows, BANDS, ROWS)
             mixed = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (rows, BANDS)).copy()
             for k in range(ROWS):
                 mixed = mix64(mixed * np.uint64(0xD6E8FEB86659FD93) + signed[:, :, k])
@@ -122,7 +122,7 @@ def _shingle_sets(marks: np.ndarray):
         chosen = (marks[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
         sets = []
         for _, data, offsets in text_blocks(batch.column("text").filter(pa.array(chosen))):
-            row, code, _ = shingles(*hash_words(data, offsets))
+            row, code = shingles(*hash_words(data, offsets))
             # 32 bits: among n shingles about n * n / 2**32 pairs are mistaken for equal
             cut = np.searchsorted(row, np.arange(len(offsets)))
             short = (code >> np.uint64(32)).astype(np.uint32).view(np.int32)

@@ -106,6 +106,16 @@ def test_copies_are_found_among_many_texts_with_a_common_passage(spark, monkeypa
     assert got == {k: k - 1 if k % 2 and (k - 1) % 3 else k for k in range(240)}
 
 
+def test_copies_are_found_if_only_one_repeats_a_passage(spark):
+    """Made-up pairs with similar shingle sets; one text of each repeats a part a hundred times."""
+    rng, rows = random.Random(9), []
+    for k in range(0, 400, 2):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+        rows += [(k, " ".join(words)), (k + 1, " ".join(words[:30] * 100 + words))]
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: k - k % 2 for k in range(400)}
+
+
 def test_passages_equal_brute_force_in_any_number_of_groups(spark, docs):
     long, short = words_of(made_up_rows()[10][1]), words_of(made_up_rows()[20][1])
     items = spark.createDataFrame([(1, " ".join(long[100:130])), (2, " ".join(short[:2]).upper()), (3, None), (4, ""), (None, "the"),
