@@ -143,9 +143,22 @@ def test_fingerprints_within_radius_equal_brute_force(spark):
     rng = random.Random(2)
     base = [rng.getrandbits(128) for _ in range(30)]
     near = [b ^ sum(1 << k for k in rng.sample(range(128), rng.randint(0, 5))) for b in base]
+    near += [b ^ sum(1 << k for k in rng.sample(range(128), rng.randint(6, 24))) for b in base * 4]
     table = spark.createDataFrame([(f"{x:032x}",) for x in base + near] + [(None,)], "fingerprint string")
-    got = {(r.query, r.fingerprint, r.bits) for r in fingerprints.within_radius(table, table).collect()}
-    assert got == {(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in base + near for b in base + near if (a ^ b).bit_count() <= 3}
+    for radius in (0, 3, fingerprints.RADIUS):
+        got = sorted(tuple(r) for r in fingerprints.within_radius(table, table, radius).collect())
+        assert got == sorted({(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in base + near for b in base + near if (a ^ b).bit_count() <= radius})
+
+
+def test_edited_copies_are_within_the_search_radius(spark):
+    """Made-up texts of 300 words and copies with six words changed."""
+    rng, rows = random.Random(4), []
+    for k in range(100):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+        rows.append((" ".join(words), " ".join("changed" if i % 50 == 25 else w for i, w in enumerate(words))))
+    marked = fingerprints.add_fingerprints(spark.createDataFrame(rows, "text string, edited string"), {"text": "fingerprint", "edited": "other"}).cache()
+    found = fingerprints.within_radius(marked, marked.selectExpr("other as fingerprint"))
+    assert found.join(marked, (found.query == marked.fingerprint) & (found.fingerprint == marked.other)).count() >= 95
 
 
 def test_equal_texts_have_equal_fingerprints(docs):
