@@ -193,6 +193,16 @@ def test_page_text_leaves_out_template_regions_and_markup(spark):
     assert got[6] == got[7] == ("", 0) and got[8] == ("bare text", 9)
 
 
+def test_page_text_keeps_titles_beside_the_longest_container(spark):
+    """Made-up pages without an article element."""
+    def page(k):
+        return (f"<body><div class='page'><h1>Title {k}</h1><div class='lead'>Lead {k}</div><div class='text'><p>{f'long text {k} ' * 50}</p></div>"
+                "<div>Same line on all pages</div></div></body>")
+    rows = [(k, f"https://made.up/{k}", page(k)) for k in range(6)]
+    got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Title {k}\nLead {k}\n" + " ".join([f"long text {k}"] * 50) for k in range(6)}
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     rows = [("a" if k % 3 else "b", k * 1000, 1000, f"h{k}") for k in range(300)]
     other = [(f, o, n, "bad" if o == 7000 else h) for f, o, n, h in rows if o != 150_000] + [("b", 999_999, 5, "new")]
