@@ -11,6 +11,7 @@ A token folder holds two Parquet tables: ``code`` (``id, bits``) and ``blocks``
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.llm.words import add_columns
+from starload.llm.pieces import BLOCK_BYTES, MARKS, PieceMemory, as_pieces, cut_pieces, shared_memory
+from starload.llm.words import add_columns, text_blocks
 from starload.session import new_folder, store
 
 CODE_BITS = 16
@@ -33,22 +35,35 @@ _IDS = np.dtype("<u4")
 def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """``doc_id, ids``: token ids of the whole ``text`` as packed bytes, ending in ``end_id``.
 
-    NULL texts count as empty. The tokenizer's file is read once and sent to the tasks.
+    NULL texts count as empty. The tokenizer's file is read once and sent to the tasks,
+    which encode each distinct piece of text once (see `starload.llm.pieces`).
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
 
-    def compute():
+    name = hashlib.sha256(definition.encode()).hexdigest()
+
+    def make():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
 
+        def encode(pieces: list[bytes]) -> tuple[list]:
+            found = tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
+            return ([x.ids for x in found],)
+        return PieceMemory(encode)
+
+    def compute():
+        memory = shared_memory(name, make)
+
         def step(batch: pa.RecordBatch) -> list:
-            texts, packed = [t or "" for t in batch.column("text").to_pylist()], []
-            for k in range(0, len(texts), 64):
-                for found in tokenizer.encode_batch_fast(texts[k : k + 64], add_special_tokens=False):
-                    packed.append(pack_ids(np.array([*found.ids, end_id], _IDS)))
+            packed = []
+            for _, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
+                starts, first = cut_pieces(data, offsets, marks=MARKS)
+                ids, counts = memory.runs(memory.find(as_pieces(data, starts)))
+                ends = np.append(0, np.cumsum(counts))[first]
+                packed += [pack_ids(np.append(ids[a:b], end_id)) for a, b in zip(ends, ends[1:])]
             return [packed]
         return step
 
