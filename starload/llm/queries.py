@@ -18,12 +18,15 @@ from starload.llm.near_duplicates import near_duplicate_classes
 from starload.llm.pages import extract_text
 from starload.llm.sharding import shard_assignments
 from starload.llm.tokens import token_digests
+from starload.llm.word_table import decode_ids, encode_texts, vocabulary
 from starload.sources.tables import read_table
 
 #: One in so many documents is kept from training, to measure accuracy on.
 FOLDS = 5
 #: The tokenizer of training data, in the folder that TOKENIZER_DIR names, and its document end.
 TOKENIZER, END_OF_DOCUMENT = "byte_bpe_50k.json", 2
+#: The tokenizer that splits texts into lower-case words.
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def held_out() -> Column:
@@ -78,3 +81,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document against the rest of the corpus."""
     return score_documents(read_table(spark, folder, "documents"))
+
+
+def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's ids from the table of distinct words, and the
+    digest of the text they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    decoded = decode_ids(encode_texts(read_table(spark, folder, "documents"), tokenizer), vocabulary(tokenizer))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
