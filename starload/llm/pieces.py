@@ -51,11 +51,12 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, before: bytes = WHITE_SPAC
     return starts, np.searchsorted(starts, offsets)
 
 
-def as_pieces(data: np.ndarray, starts: np.ndarray) -> pa.DictionaryArray:
-    """The pieces as codes of the distinct ones."""
+def as_pieces(data: np.ndarray, starts: np.ndarray, wanted: np.ndarray | None = None) -> pa.DictionaryArray:
+    """The pieces, or the ``wanted`` ones, as codes of the distinct ones."""
     ends = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
     whole = pa.py_buffer(np.ascontiguousarray(data))
-    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, ends, whole]).dictionary_encode()
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, ends, whole])
+    return (pieces if wanted is None else pieces.filter(pa.array(wanted))).dictionary_encode()
 
 
 def _byte_strings(values: pa.Array) -> list[bytes]:
@@ -74,18 +75,18 @@ def gather(values: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarr
 class PieceMemory:
     """Runs of numbers that ``work_out(pieces)`` gives for each distinct piece, remembered.
 
-    ``work_out`` returns one list of runs for each field. Memory is bounded by the number
-    of pieces remembered and those of one block.
+    ``work_out`` returns one list of runs for each field, whose numbers have the types
+    ``kinds``. Memory is bounded by the number of pieces remembered and those of one block.
     """
 
-    def __init__(self, work_out: Callable[[list[bytes]], tuple[list, ...]], fields: int = 1, limit: int = REMEMBERED):
-        self._work_out, self._fields, self._limit = work_out, fields, limit
+    def __init__(self, work_out: Callable[[list[bytes]], tuple[list, ...]], kinds: tuple = (np.int64,), limit: int = REMEMBERED):
+        self._work_out, self._kinds, self._limit = work_out, kinds, limit
         self._forget()
 
     def _forget(self) -> None:
         self._places: dict[bytes, int] = {}
-        self._values = [np.zeros(0, np.int64)] * self._fields
-        self._counts = [np.zeros(0, np.int64)] * self._fields
+        self._values = [np.zeros(0, kind) for kind in self._kinds]
+        self._counts = [np.zeros(0, np.int64) for _ in self._kinds]
 
     def find(self, pieces: pa.DictionaryArray) -> np.ndarray:
         """The place in memory of every piece of a block."""
@@ -97,7 +98,7 @@ class PieceMemory:
             places.update(zip(new, range(len(places), len(places) + len(new))))
             for k, runs in enumerate(self._work_out(new)):
                 self._counts[k] = np.concatenate([self._counts[k], np.fromiter(map(len, runs), np.int64, len(runs))])
-                flat = np.fromiter(chain.from_iterable(runs), np.int64)
+                flat = np.fromiter(chain.from_iterable(runs), self._kinds[k])
                 self._values[k] = np.concatenate([self._values[k], flat])
         at = np.fromiter(map(places.__getitem__, distinct), np.int64, len(distinct))
         return at[pieces.indices.to_numpy()] if len(distinct) else at

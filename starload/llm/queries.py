@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from starload.llm.decontamination import find_passages
 from starload.llm.language import identify, train
 from starload.llm.language_model import score_documents
+from starload.llm.manifest import row_hash, verify_rows
 from starload.llm.mixing import mixed_words
 from starload.llm.near_duplicates import near_duplicate_classes
 from starload.llm.pages import extract_text
 from starload.llm.sharding import shard_assignments
+from starload.llm.token_alignment import align_tokens
 from starload.llm.tokens import token_digests
 from starload.llm.word_table import decode_ids, encode_texts, vocabulary
 from starload.sources.tables import read_table
@@ -27,6 +29,8 @@ FOLDS = 5
 TOKENIZER, END_OF_DOCUMENT = "byte_bpe_50k.json", 2
 #: The tokenizer that splits texts into lower-case words.
 WORD_TOKENIZER = "word_bpe_49k.json"
+#: The model that is aligned with `TOKENIZER`.
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def held_out() -> Column:
@@ -91,3 +95,22 @@ def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups and links between two tokenizers' tokens of every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER, PIECE_MODEL)]
+    return align_tokens(read_table(spark, folder, "documents"), *files).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the manifest of all. One in five shows a text whose capitals
+    have become small, which its proof must reveal."""
+    docs = read_table(spark, folder, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    shown = F.when(altered, row_hash(*columns, F.translate("text", capitals, capitals.lower())))
+    rows = docs.select("doc_id", "source", row_hash(*columns, F.col("text")).alias("leaf"), shown.alias("shown"))
+    return verify_rows(rows.withColumn("shown", F.coalesce("shown", "leaf")))

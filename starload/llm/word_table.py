@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starload.llm.block_join import join_entries
 from starload.llm.pieces import BLOCK_BYTES, MARKS, as_pieces, cut_pieces, gather
 from starload.llm.words import limit_batches, text_blocks
 from starload.session import store
@@ -80,11 +81,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, block_bytes: int = BLOCK_
     blocks = store(word_blocks(docs, block_bytes), "word-blocks")
     words = blocks.select(F.explode("words").alias("word")).distinct()
     table = store(encode_words(words, tokenizer_file), "word-table")
-    found = blocks.select("block", F.posexplode("words").alias("at", "word")).join(table, "word").groupBy("block").agg(
-        F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("found"))
-    joined = blocks.select("block", "doc_ids", "counts", "places").join(
-        found.select("block", F.col("found.ids").alias("ids")), "block", "left")
-    return joined.select("doc_ids", "counts", "places", "ids").mapInArrow(_place_ids, IDS)
+    joined = join_entries(blocks, "words", table, "word")
+    return joined.select("doc_ids", "counts", "places", F.col("found.ids").alias("ids")).mapInArrow(_place_ids, IDS)
 
 
 def _place_ids(batches):
