@@ -113,7 +113,8 @@ def _build(nodes: DataFrame, most: int) -> DataFrame:
         row = [table.column("tree")[0].as_py(), first // size, first, len(leaves), levels, width, "".join(append_nodes(leaves, levels))]
         return pa.table([pa.array([v], pa.string() if isinstance(v, str) else pa.int64()) for v in row], names)
 
-    return store(nodes.select("tree", "place", "hash", "width").groupBy("tree", F.floor(F.col("place") / size)).applyInArrow(
+    dealt = nodes.select("tree", "place", "hash", "width", F.floor(F.col("place") / size).alias("stretch")).repartition("tree", "stretch")
+    return store(dealt.groupBy("tree", "stretch").applyInArrow(
         build, "tree string, stretch long, first long, leaves long, levels long, width long, log string"), "manifest-log")
 
 

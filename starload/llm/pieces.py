@@ -21,6 +21,7 @@ MARKS = b"!\"&'()*,.:;?"
 BLOCK_BYTES = 8 << 20
 #: Distinct pieces that a Python worker remembers; beyond that it starts anew.
 REMEMBERED = 1 << 19
+_AT_ONCE = 1 << 13
 
 
 def _ends_wide_space(data: np.ndarray) -> np.ndarray:
@@ -59,7 +60,8 @@ def as_pieces(data: np.ndarray, starts: np.ndarray, wanted: np.ndarray | None =
     return (pieces if wanted is None else pieces.filter(pa.array(wanted))).dictionary_encode()
 
 
-def _byte_strings(values: pa.Array) -> list[bytes]:
+def byte_strings(values: pa.LargeBinaryArray) -> list[bytes]:
+    """The values of an array, faster than its own way to a list."""
     _, ends, data = values.buffers()
     ends = np.frombuffer(ends, np.int64)[values.offset : values.offset + len(values) + 1].tolist()
     whole = data.to_pybytes() if data is not None else b""
@@ -92,14 +94,16 @@ class PieceMemory:
         """The place in memory of every piece of a block."""
         if len(self._places) > self._limit:
             self._forget()
-        distinct, places = _byte_strings(pieces.dictionary), self._places
+        distinct, places = byte_strings(pieces.dictionary), self._places
         new = [p for p in distinct if p not in places]
         if new:
             places.update(zip(new, range(len(places), len(places) + len(new))))
-            for k, runs in enumerate(self._work_out(new)):
-                self._counts[k] = np.concatenate([self._counts[k], np.fromiter(map(len, runs), np.int64, len(runs))])
-                flat = np.fromiter(chain.from_iterable(runs), self._kinds[k])
-                self._values[k] = np.concatenate([self._values[k], flat])
+            counts, values = [[n] for n in self._counts], [[v] for v in self._values]
+            for at in range(0, len(new), _AT_ONCE):
+                for k, runs in enumerate(self._work_out(new[at : at + _AT_ONCE])):
+                    counts[k].append(np.fromiter(map(len, runs), np.int64, len(runs)))
+                    values[k].append(np.fromiter(chain.from_iterable(runs), self._kinds[k]))
+            self._counts, self._values = [np.concatenate(n) for n in counts], [np.concatenate(v) for v in values]
         at = np.fromiter(map(places.__getitem__, distinct), np.int64, len(distinct))
         return at[pieces.indices.to_numpy()] if len(distinct) else at
 

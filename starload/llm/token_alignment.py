@@ -22,17 +22,21 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.llm.block_join import join_entries
-from starload.llm.pieces import BLOCK_BYTES, SPACE, PieceMemory, as_pieces, cut_pieces, shared_memory
+from starload.llm.pieces import SPACE, PieceMemory, as_pieces, cut_pieces, shared_memory
+from starload.llm.tokens import pack_ids, unpack_ids
 from starload.llm.words import limit_batches, text_blocks
 from starload.session import store
 
 #: Bytes of the ranges that longer texts are cut into, and ranges that one task joins at once.
 RANGE_BYTES, FANOUT = 1 << 18, 16
+#: Bytes of text worked on at once, and distinct pieces that a Python worker remembers.
+BLOCK_BYTES, REMEMBERED = 4 << 20, 1 << 18
 SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 _LOW = (1 << 32) - 1
 
@@ -53,12 +57,19 @@ class Aligner:
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         self._b_bytes = [1 if self._b.is_byte(i) else len(p.replace("▁", " ").encode()) for i, p in enumerate(pieces)]
         self._space = self._b.piece_to_id("▁")
-        self.memory = PieceMemory(self._align, (np.int64, np.uint8, np.int64))
+        self.memory = PieceMemory(self._align, (np.int64, np.uint8, np.int64), REMEMBERED)
 
     def renders(self, text: str) -> bool:
         """Whether the second tokenizer's pieces spell the text as it is, after a space."""
         return "▁" not in text and self._b.normalize(text) == ("▁" + text.replace(" ", "▁") if text else "")
 
+    def rendered(self, batch: pa.RecordBatch) -> pa.Array:
+        """The texts and ranges of a batch, without the whole texts that aren't rendered as they are."""
+        texts = batch.column("data").cast(pa.large_binary()).view(pa.large_string())
+        whole = batch.column("text_key").is_null()
+        kept = [not w.as_py() or not t.is_valid or self.renders(t.as_py()[1:]) for w, t in zip(whole, texts)]
+        return texts if all(kept) else pc.if_else(pa.array(kept), texts, None)
+
     def _align(self, pieces: list[bytes]) -> tuple[list, list, list]:
         """Links, groups as text, and numbers of tokens and groups of each piece."""
         texts = [p.decode() for p in pieces]  # each begins with the space that the second tokenizer adds
@@ -149,7 +160,7 @@ ROW = T.StructType([
     T.StructField("head", T.BinaryType()), T.StructField("is_open", T.BooleanType()),
     T.StructField("groups", T.BinaryType()), T.StructField("tail", T.BinaryType())])
 BLOCKS = T.StructType([
-    T.StructField("block", T.StringType()), T.StructField("rows", T.ArrayType(ROW)), T.StructField("places", T.BinaryType()),
+    T.StructField("block", T.LongType()), T.StructField("rows", T.ArrayType(ROW)), T.StructField("places", T.BinaryType()),
     T.StructField("pairs", T.ArrayType(T.LongType())), T.StructField("times", T.ArrayType(T.LongType()))])
 PARTS = "doc_id long, text_key string, part long, data binary"
 
@@ -175,34 +186,31 @@ class Alignment:
         limit, aligner = self.range_bytes, self.aligner
 
         def run(batches):
-            renders = aligner().renders
             for batch in batches:
-                rows = []
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                    data = b" " + text.encode() if text and renders(text) else b""
-                    if len(data) <= limit:
-                        rows.append((doc_id, None, 0, data))
-                    else:
-                        key = uuid.uuid4().hex
-                        rows += [(doc_id, key, k, data[k * limit : (k + 1) * limit]) for k in range(-(-len(data) // limit))]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), [
-                    pa.int64(), pa.string(), pa.int64(), pa.binary()])], ["doc_id", "text_key", "part", "data"])
+                for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                    text, key = text.as_py(), uuid.uuid4().hex
+                    data = b" " + text.encode() if aligner().renders(text) else b""
+                    for k in range(max(1, -(-len(data) // limit))):
+                        yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in [
+                            (doc_id.as_py(), pa.int64()), (key, pa.string()), (k, pa.int64()),
+                            (data[k * limit : (k + 1) * limit], pa.binary())]], ["doc_id", "text_key", "part", "data"])
 
         docs = docs.select(F.col("doc_id").cast("long"), "text")
         long_text = F.coalesce(F.octet_length("text") >= limit, F.lit(False))
         ranges = store(docs.where(long_text).mapInArrow(run, PARTS), "text-ranges")
-        return docs.where(~long_text).mapInArrow(run, PARTS).unionByName(ranges.repartition("text_key", "part"))
+        short = docs.where(~long_text).select("doc_id", F.lit(None).cast("string").alias("text_key"), F.lit(0).cast("long").alias("part"),
+                                              F.concat(F.lit(" "), F.nullif("text", F.lit(""))).cast("binary").alias("data"))
+        return short.unionByName(ranges.repartition("text_key", "part"))
 
     def blocks(self, parts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Blocks of texts and ranges: their sizes, digests or open ends, and links as places in ``pairs``."""
         aligner = self.aligner
 
         def run(batches):
-            memory = aligner().memory
+            tools = aligner()
             for batch in batches:
-                texts = batch.column("data").cast(pa.large_binary()).view(pa.large_string())
-                for row, data, offsets in text_blocks(texts, block_bytes):
-                    yield _block(memory, batch.slice(row, len(offsets) - 1), data, offsets)
+                for row, data, offsets in text_blocks(tools.rendered(batch), block_bytes):
+                    yield _block(tools.memory, batch.slice(row, len(offsets) - 1), data, offsets)
 
         return parts.mapInArrow(run, BLOCKS)
 
@@ -281,7 +289,7 @@ def _block(memory: PieceMemory, batch: pa.RecordBatch, data: np.ndarray, offsets
         pa.array(tail, pa.binary())], ROW.names)
     one = pa.array([0, len(rows)], pa.int32()), pa.array([0, len(pairs.dictionary)], pa.int32())
     return pa.RecordBatch.from_arrays([
-        pa.array([uuid.uuid4().hex]), pa.ListArray.from_arrays(one[0], rows), pa.array([codes.astype("<u4").tobytes()]),
+        pa.array([uuid.uuid4().int >> 65]), pa.ListArray.from_arrays(one[0], rows), pa.array([pack_ids(codes)]),
         pa.ListArray.from_arrays(one[1], pairs.dictionary),
         pa.ListArray.from_arrays(one[1], pa.array(np.bincount(codes, minlength=len(pairs.dictionary))))], BLOCKS.names)
 
@@ -303,7 +311,7 @@ def _sum_links(batches):
     for batch in batches:
         for k in range(batch.num_rows):
             rows, places, n, best = (batch.column(c)[k] for c in range(4))
-            rows, places = rows.values, np.frombuffer(places.as_py(), "<u4").astype(np.int64)
+            rows, places = rows.values, unpack_ids(places.as_py()).astype(np.int64)
             ends = np.append(0, np.cumsum(rows.field("n_links").to_numpy()))
             sums = []
             for found in (best, n):

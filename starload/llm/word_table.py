@@ -1,10 +1,10 @@
 """Encoding and decoding texts through a table of distinct words.
 
-Spark cuts all texts into words and keeps each distinct one once. The tokenizer encodes
-that table, not the texts, and its ids are joined back to the places where the words stand.
-Documents travel in blocks: a block lists its distinct words and holds one number for each
-place, so a word as common as "the" is one row for each block in the join, not one for each
-time it is used. Decoding joins ids to the table of the vocabulary's pieces.
+Tasks cut the texts into words. Documents travel in blocks: a block lists each of its
+distinct words once and holds one number for each place. The lists are dealt by a hash of the
+word, so every part of the word table sees all uses of its words and the tokenizer encodes
+each word once. The ids go back to the blocks, and there to the places where the words stand.
+Decoding joins ids to the table of the vocabulary's pieces.
 
 NULL texts count as empty and have no ids. Rows with equal or NULL ``doc_id`` stay rows of
 their own. Columns other than ``doc_id`` and ``text`` are not read.
@@ -12,8 +12,10 @@ their own. Columns other than ``doc_id`` and ``text`` are not read.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +24,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.llm.block_join import join_entries
-from starload.llm.pieces import BLOCK_BYTES, MARKS, as_pieces, cut_pieces, gather
+from starload.llm.pieces import BLOCK_BYTES, MARKS, PieceMemory, as_pieces, byte_strings, cut_pieces, gather, shared_memory
+from starload.llm.tokens import pack_ids, unpack_ids
 from starload.llm.words import limit_batches, text_blocks
 from starload.session import store
 
 BLOCKS = T.StructType([
-    T.StructField("block", T.StringType()), T.StructField("doc_ids", T.ArrayType(T.LongType())),
+    T.StructField("block", T.LongType()), T.StructField("doc_ids", T.ArrayType(T.LongType())),
     T.StructField("counts", T.ArrayType(T.LongType())), T.StructField("places", T.BinaryType()),
-    T.StructField("words", T.ArrayType(T.BinaryType()))])
+    T.StructField("parts", T.ArrayType(T.IntegerType())), T.StructField("words", T.ArrayType(T.BinaryType()))])
 IDS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
 
-def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Blocks of documents: ``words``, and in ``places`` the number of each place's word."""
+def pack_runs(values: bytes | np.ndarray, counts: np.ndarray) -> bytes:
+    """Runs of bytes or ids, and how long each is, compressed."""
+    sizes = pack_ids(counts)
+    data = sizes + (values if isinstance(values, bytes) else pack_ids(values))
+    head = np.array([len(data), len(sizes)], "<i8").tobytes()
+    return head + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack_runs(packed: bytes) -> tuple[bytes, np.ndarray]:
+    """``values, counts`` of `pack_runs`; ids are still packed."""
+    size, split = np.frombuffer(packed, "<i8", 2)
+    data = pa.decompress(packed[16:], int(size), "zstd", asbytes=True)
+    return data[split:], unpack_ids(data[:split]).astype(np.int64)
+
+
+def word_blocks(docs: DataFrame, parts: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Blocks of documents: distinct words by their part of the word table, and the places' words."""
     limit_batches(docs)
 
     def run(batches):
@@ -44,32 +61,55 @@ def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             for row, data, offsets in text_blocks(batch.column("text"), block_bytes):
                 starts, first = cut_pieces(data, offsets, marks=MARKS)
                 pieces = as_pieces(data, starts)
+                words = byte_strings(pieces.dictionary)
+                part = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % parts
+                order = np.argsort(part, kind="stable")
+                number = np.empty(len(order), np.int64)
+                number[order] = np.arange(len(order))
+                used, begin = np.unique(part[order], return_index=True)
+                lists = [[words[k] for k in found] for found in np.split(order, begin[1:])] if len(order) else []
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([uuid.uuid4().hex]), _one_list(doc_ids.slice(row, len(first) - 1)), _one_list(pa.array(np.diff(first))),
-                    pa.array([pieces.indices.to_numpy().astype("<u4").tobytes()]), _one_list(pieces.dictionary.cast(pa.binary())),
+                    pa.array([uuid.uuid4().int >> 65]), _one_list(doc_ids.slice(row, len(first) - 1)), _one_list(pa.array(np.diff(first))),
+                    pa.array([pack_runs(number[pieces.indices.to_numpy()], np.zeros(0, np.int64))]), _one_list(pa.array(used, pa.int32())),
+                    _one_list(pa.array([pack_runs(b"".join(x), np.array([*map(len, x)])) for x in lists], pa.binary())),
                 ], BLOCKS.names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, BLOCKS)
 
 
-def encode_words(words: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``word, ids`` of a table of distinct words (UTF-8 bytes in column ``word``)."""
+def encode_words(lists: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``block, part, words`` with the ids of the words in ``ids``, each distinct word encoded once.
+
+    Rows come together by ``part``, whose words no other part has.
+    """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
+    name = "words-" + hashlib.sha256(definition.encode()).hexdigest()
 
-    def run(batches):
+    def make():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+
+        def encode(words: list[bytes]) -> tuple[list]:
+            return ([x.ids for x in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)],)
+        return PieceMemory(encode)
+
+    def run(batches):
+        table = shared_memory(name, make)
         for batch in batches:
-            texts = [w.decode() for w in batch.column("word").to_pylist()]
-            ids = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+            found = []
+            for packed in batch.column("words"):
+                letters, sizes = unpack_runs(packed.as_py())
+                words = as_pieces(np.frombuffer(letters, np.uint8), np.cumsum(sizes) - sizes)
+                found.append(pack_runs(*table.runs(table.find(words))))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("part"), pa.array(found, pa.binary())], ["block", "part", "ids"])
 
-    return words.select("word").mapInArrow(run, "word binary, ids array<int>")
+    return lists.select("block", "part", "words").repartition("part").sortWithinPartitions("part").mapInArrow(
+        run, "block long, part int, ids binary")
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -78,10 +118,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, block_bytes: int = BLOCK_
     The tokenizer must split words before white space and between letters and punctuation
     marks, as its split pattern does if no part of it matches over such a place.
     """
-    blocks = store(word_blocks(docs, block_bytes), "word-blocks")
-    words = blocks.select(F.explode("words").alias("word")).distinct()
-    table = store(encode_words(words, tokenizer_file), "word-table")
-    joined = join_entries(blocks, "words", table, "word")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = store(word_blocks(docs, parts, block_bytes), "word-blocks")
+    lists = blocks.select("block", F.explode(F.arrays_zip("parts", "words")).alias("w")).select("block", F.col("w.parts").alias("part"), "w.words")
+    found = encode_words(lists, tokenizer_file).groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "ids"))).alias("found"))
+    joined = blocks.select("block", "doc_ids", "counts", "places").join(found, "block", "left")
     return joined.select("doc_ids", "counts", "places", F.col("found.ids").alias("ids")).mapInArrow(_place_ids, IDS)
 
 
@@ -90,14 +131,15 @@ def _place_ids(batches):
     for batch in batches:
         for row in range(batch.num_rows):
             doc_ids, counts, places, ids = (batch.column(k)[row] for k in range(4))
-            places = np.frombuffer(places.as_py(), "<u4").astype(np.int64)
-            words = ids.values if ids.is_valid else pa.array([], pa.list_(pa.int32()))
-            length = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-            flat = gather(words.flatten().to_numpy(), (np.cumsum(length) - length)[places], length[places])
+            places = unpack_ids(unpack_runs(places.as_py())[0]).astype(np.int64)
+            found = [unpack_runs(x) for x in ids.as_py() or []]
+            length = np.concatenate([n for _, n in found]) if found else np.zeros(0, np.int64)
+            words = np.concatenate([unpack_ids(x) for x, _ in found]) if found else np.zeros(0, np.uint32)
             ends = np.append(0, np.cumsum(length[places]))[np.append(0, np.cumsum(counts.values.to_numpy()))]
+            flat = gather(words, (np.cumsum(length) - length)[places], length[places])
             for a in range(0, len(ends) - 1, 1000):
                 b = min(a + 1000, len(ends) - 1)
-                part = pa.ListArray.from_arrays(pa.array(ends[a : b + 1] - ends[a], pa.int32()), pa.array(flat[ends[a] : ends[b]], pa.int32()))
+                part = pa.ListArray.from_arrays(pa.array(ends[a : b + 1] - ends[a], pa.int32()), pa.array(flat[ends[a] : ends[b]].astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([doc_ids.values.slice(a, b - a), part], ["doc_id", "ids"])
 
 
