@@ -24,11 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.llm.pieces import BLOCK_BYTES, MARKS, PieceMemory, as_pieces, byte_strings, cut_pieces, gather, shared_memory
+from starload.llm.pieces import MARKS, PieceMemory, as_pieces, byte_strings, cut_pieces, gather, shared_memory
 from starload.llm.tokens import pack_ids, unpack_ids
 from starload.llm.words import limit_batches, text_blocks
 from starload.session import store
 
+#: Bytes of text in a block; the larger, the fewer blocks list the same word.
+BLOCK_BYTES = 16 << 20
+
 BLOCKS = T.StructType([
     T.StructField("block", T.LongType()), T.StructField("doc_ids", T.ArrayType(T.LongType())),
     T.StructField("counts", T.ArrayType(T.LongType())), T.StructField("places", T.BinaryType()),
@@ -41,7 +44,7 @@ def pack_runs(values: bytes | np.ndarray, counts: np.ndarray) -> bytes:
     sizes = pack_ids(counts)
     data = sizes + (values if isinstance(values, bytes) else pack_ids(values))
     head = np.array([len(data), len(sizes)], "<i8").tobytes()
-    return head + pa.compress(data, "zstd", asbytes=True)
+    return head + pa.Codec("zstd", 9).compress(data, asbytes=True)
 
 
 def unpack_runs(packed: bytes) -> tuple[bytes, np.ndarray]:
@@ -51,6 +54,19 @@ def unpack_runs(packed: bytes) -> tuple[bytes, np.ndarray]:
     return data[split:], unpack_ids(data[:split]).astype(np.int64)
 
 
+def pack_places(numbers: np.ndarray, part: np.ndarray) -> bytes:
+    """The number of each place's word, and the part of each number, compressed."""
+    rare = numbers[numbers >= 255]
+    return pack_runs(np.minimum(numbers, 255).astype(np.uint8).tobytes() + pack_ids(rare), np.append(len(numbers), part))
+
+
+def unpack_places(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    data, part = unpack_runs(packed)
+    numbers = np.frombuffer(data, np.uint8, part[0]).astype(np.int64)
+    numbers[numbers == 255] = unpack_ids(data[part[0] :])
+    return numbers, part[1:]
+
+
 def word_blocks(docs: DataFrame, parts: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Blocks of documents: distinct words by their part of the word table, and the places' words."""
     limit_batches(docs)
@@ -62,15 +78,17 @@ def word_blocks(docs: DataFrame, parts: int, block_bytes: int = BLOCK_BYTES) ->
                 starts, first = cut_pieces(data, offsets, marks=MARKS)
                 pieces = as_pieces(data, starts)
                 words = byte_strings(pieces.dictionary)
-                part = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % parts
-                order = np.argsort(part, kind="stable")
-                number = np.empty(len(order), np.int64)
-                number[order] = np.arange(len(order))
-                used, begin = np.unique(part[order], return_index=True)
+                codes = pieces.indices.to_numpy()
+                common = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
+                number = np.empty(len(words), np.int64)  # common words have small numbers, which pack well
+                number[common] = np.arange(len(words))
+                part = np.fromiter(map(zlib.crc32, words), np.int64, len(words))[common] % parts
+                order = common[np.argsort(part, kind="stable")]
+                used, begin = np.unique(np.sort(part), return_index=True)
                 lists = [[words[k] for k in found] for found in np.split(order, begin[1:])] if len(order) else []
                 yield pa.RecordBatch.from_arrays([
                     pa.array([uuid.uuid4().int >> 65]), _one_list(doc_ids.slice(row, len(first) - 1)), _one_list(pa.array(np.diff(first))),
-                    pa.array([pack_runs(number[pieces.indices.to_numpy()], np.zeros(0, np.int64))]), _one_list(pa.array(used, pa.int32())),
+                    pa.array([pack_places(number[codes], part)]), _one_list(pa.array(used, pa.int32())),
                     _one_list(pa.array([pack_runs(b"".join(x), np.array([*map(len, x)])) for x in lists], pa.binary())),
                 ], BLOCKS.names)
 
@@ -131,12 +149,15 @@ def _place_ids(batches):
     for batch in batches:
         for row in range(batch.num_rows):
             doc_ids, counts, places, ids = (batch.column(k)[row] for k in range(4))
-            places = unpack_ids(unpack_runs(places.as_py())[0]).astype(np.int64)
+            places, part = unpack_places(places.as_py())
             found = [unpack_runs(x) for x in ids.as_py() or []]
             length = np.concatenate([n for _, n in found]) if found else np.zeros(0, np.int64)
             words = np.concatenate([unpack_ids(x) for x, _ in found]) if found else np.zeros(0, np.uint32)
+            order = np.argsort(part, kind="stable")  # the joined words come part by part
+            first = np.empty(len(order), np.int64)
+            first[order], length[order] = np.cumsum(length) - length, length.copy()
             ends = np.append(0, np.cumsum(length[places]))[np.append(0, np.cumsum(counts.values.to_numpy()))]
-            flat = gather(words, (np.cumsum(length) - length)[places], length[places])
+            flat = gather(words, first[places], length[places])
             for a in range(0, len(ends) - 1, 1000):
                 b = min(a + 1000, len(ends) - 1)
                 part = pa.ListArray.from_arrays(pa.array(ends[a : b + 1] - ends[a], pa.int32()), pa.array(flat[ends[a] : ends[b]].astype(np.int32)))
