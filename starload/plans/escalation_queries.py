@@ -17,6 +17,7 @@ from starload.functions.temporal import since
 from starload.functions.text import any_equals
 from starload.operators.quality import lookup_audit as audit_lookups
 from starload.operators.temporal import row_frame_neighbours
+from starload.plans import downtime
 from starload.plans import escalations as esc
 from starload.session import warehouse_dir
 from starload.sources.tables import Tables
@@ -219,6 +220,12 @@ def pair_latest_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- stream reports
+def item_downtime(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds of downtime per configuration item and month, overlapping outages counted once."""
+    s = Stream(spark, folder)
+    return downtime.monthly_downtime(downtime.item_outages(s.decoded, s.t.config_items))
+
+
 BUSINESS_KEYS = {"esc_header": "escalation_id", "esc_device": "device_id", "esc_event": "event_id",
                  "esc_availability": "outage_id", "esc_action": "action_id"}
 

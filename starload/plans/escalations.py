@@ -231,21 +231,28 @@ def restart_fact(decoded: DataFrame, escalations: DataFrame, codes: DataFrame) -
     return d.select("restart_key", "escalation_id", "record_no", "escalation_key", "restart_type_key")
 
 
-def problem_item_pairs(decoded: DataFrame, escalations: DataFrame, items: DataFrame) -> DataFrame:
-    """Resolved (escalation key, item key) of every problem-item row, with its arrival."""
-    r = problem_item_rows(decoded)
-    r = lookup_key(r, escalations, "escalation_id", "escalation_id", "escalation_key", "escalation_key",
-                   null_key=NO_MATCH_KEY)
-    return lookup_item(r, items, "item_name")
+def problem_items(decoded: DataFrame, items: DataFrame) -> DataFrame:
+    """``escalation_id, item_key, first_offset, first_row_no``: each combination's first arrival."""
+    rows = lookup_item(problem_item_rows(decoded), items, "item_name")
+    first = F.min(F.struct("msg_offset", "row_no")).alias("_first")
+    return rows.groupBy("escalation_id", "item_key").agg(first).select(
+        "escalation_id", "item_key", F.col("_first.msg_offset").alias("first_offset"), F.col("_first.row_no").alias("first_row_no"))
+
+
+def bridge_pairs(numbered: DataFrame, escalations: DataFrame) -> DataFrame:
+    """Resolved (escalation, item) pairs of numbered combinations; a pair takes its lowest number.
+
+    Unknown escalations share key 0, so their numbers leave gaps until their headers arrive.
+    """
+    found = lookup_key(numbered, escalations, "escalation_id", "escalation_id", "escalation_key", "escalation_key",
+                       null_key=NO_MATCH_KEY)
+    return found.groupBy("escalation_key", "item_key").agg(F.min("bridge_id").alias("bridge_id")).select(
+        "bridge_id", "escalation_key", "item_key")
 
 
 def problem_item_bridge(decoded: DataFrame, escalations: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct resolved (escalation, item) pairs, ids in order of earliest arrival."""
-    pairs = problem_item_pairs(decoded, escalations, items).groupBy("escalation_key", "item_key").agg(
-        F.min(F.struct("msg_offset", "row_no")).alias("_first"))
-    pairs = pairs.select("escalation_key", "item_key", F.col("_first.msg_offset").alias("first_offset"),
-                         F.col("_first.row_no").alias("first_row_no"))
-    return number_by_first_arrival(pairs, "bridge_id").select("bridge_id", "escalation_key", "item_key")
+    """Distinct resolved (escalation, item) pairs, numbered by their combinations' first arrival."""
+    return bridge_pairs(number_by_first_arrival(problem_items(decoded, items), "bridge_id"), escalations)
 
 
 # ---------------------------------------------------------------- people and organisations

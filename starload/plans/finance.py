@@ -10,6 +10,8 @@ large side and are only ever shuffled on their keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -546,14 +548,53 @@ def line_rates(ledger_items: DataFrame, companies: DataFrame, typed_rates: DataF
         "_r_tl", "_r_tg", "_r_lg")
 
 
-def _numbered_codes(codes: DataFrame, key: str) -> DataFrame:
-    """The distinct codes with keys 1, 2, ... in code order."""
-    return surrogate_keys(codes.distinct(), [F.col(c) for c in codes.columns], key)
+#: Dimensions of the codes that stand on a ledger line itself.
+LINE_CODES = ["segment", "currency", "entity", "centre"]
+
+
+def with_line_codes(lines: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add the line's four codes as ``<dimension>_code``: its segment, the company's and its own
+    currency, the company as a legal entity, and the controlling area with the profit centre.
+
+    ``lines`` has its company's columns. A code with a blank part is missing (NULL).
+    """
+    def code(*parts: str, sep: str = ""):
+        whole = F.concat_ws(sep, *parts)
+        blank = reduce(lambda x, y: x | y, [is_blank(p) for p in parts])
+        return F.when(~blank & (whole != F.lit(MISSING_CODE)), whole)
+
+    entities = F.broadcast(legal_entities(companies).select(F.col("entity_no").alias("company"), F.lit(True).alias("_entity")).distinct())
+    return lines.join(entities, "company", "left").withColumns({
+        "segment_code": code("segment"), "currency_code": code("local_currency", "currency", sep="/"),
+        "entity_code": F.when(F.col("_entity"), code("company")), "centre_code": code("controlling_area", "profit_centre"),
+    }).drop("_entity")
+
+
+def line_code_dimensions(transactions: DataFrame, ledger_items: DataFrame, companies: DataFrame, entities: DataFrame,
+                         segments: DataFrame) -> DataFrame:
+    """The dimensions of the codes on posted lines: keys in each source system's range, names,
+    and one unknown member for each dimension and source system."""
+    posted = transactions.select("transaction_id", F.col("source_system").alias("_source"))
+    lines = ledger_items.select(*DOC_KEY, "segment", "currency", "profit_centre").withColumn("transaction_id", composite_key(*DOC_KEY))
+    lines = with_line_codes(lines.join(posted, "transaction_id").join(_company_attrs(companies), "company"), companies)
+    members = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(f"{d}_code").alias("code")) for d in LINE_CODES]))
+    codes = materialize(lines.select(F.col("_source").alias("source_system"), members.alias("m")).select(
+        "m.dimension", "source_system", "m.code").distinct())
+    names = segments.select(F.lit("segment").alias("dimension"), F.col("segment_code").alias("code"), F.col("description").alias("name"))
+    names = names.unionByName(entities.select(F.lit("entity").alias("dimension"), F.col("entity_no").alias("code"), "name"))
+    known = codes.where(F.col("code").isNotNull()).join(
+        names.groupBy("dimension", "code").agg(F.min("name").alias("name")), ["dimension", "code"], "left")
+    keyed = surrogate_keys(known, [F.col("code")], "member_key", base=key_base("source_system"),
+                           group=[F.col("dimension"), F.col("source_system")])
+    unknown = codes.select("source_system").distinct().select(
+        F.explode(F.array(*map(F.lit, LINE_CODES))).alias("dimension"), "source_system",
+        unknown_key("source_system").alias("member_key"), F.lit(MISSING_CODE).alias("code"), F.lit(MISSING_LABEL).alias("name"))
+    return keyed.select("dimension", "source_system", "member_key", "code", F.coalesce("name", F.lit(MISSING_LABEL)).alias("name")).unionByName(unknown)
 
 
 def gl_line_fact(ledger_items: DataFrame, companies: DataFrame, typed_rates: DataFrame, calendar: DataFrame,
                  transactions: DataFrame, account_dim: DataFrame, attribute_dim: DataFrame, period_dim: DataFrame,
-                 segments: DataFrame, ledger_table: DataFrame) -> DataFrame:
+                 code_dim: DataFrame, ledger_table: DataFrame) -> DataFrame:
     """One row per ledger line: seven dimension keys (account, attribute, period, segment,
     currency pair, legal entity and profit centre; the source's unknown member where nothing
     matches), the ledger, dates, three rates and the stated and derived amounts.
@@ -586,17 +627,11 @@ def gl_line_fact(ledger_items: DataFrame, companies: DataFrame, typed_rates: Dat
     lines = _with_period_by_date(lines, calendar, probes=probes)
     per = period_dim.select(F.col("period_id"), F.col("period_key"))
     lines = lines.join(per, "period_id", "left")
-    seg = segments.select(F.col("segment_code").alias("segment")).where(~is_blank("segment"))
-    lines = lines.join(_numbered_codes(seg, "segment_key"), "segment", "left")
-    pair = [F.coalesce("currency", F.lit(MISSING_CODE)).alias("txn_code"),
-            F.coalesce("local_currency", F.lit(MISSING_CODE)).alias("local_code")]
-    lines = lines.select("*", *pair).join(_numbered_codes(probes.select(*pair), "currency_key"), ["txn_code", "local_code"], "left")
-    entities = legal_entities(companies).select(F.col("entity_no").alias("company"))
-    lines = lines.join(_numbered_codes(entities, "entity_key"), "company", "left")
-    centre = guarded_concat("controlling_area", "profit_centre").alias("profit_centre_code")
-    centres = ledger_items.select("company", "profit_centre").distinct().join(_company_attrs(companies), "company").select(centre)
-    lines = lines.select("*", centre).join(
-        _numbered_codes(centres.where(~is_blank("profit_centre_code")), "profit_centre_key"), "profit_centre_code", "left")
+    lines = with_line_codes(lines, companies)
+    for d in LINE_CODES:
+        members = code_dim.where((F.col("dimension") == F.lit(d)) & (F.col("member_key") > 0)).select(
+            "source_system", F.col("code").alias(f"{d}_code"), F.col("member_key").alias(f"{d}_key"))
+        lines = lines.join(members, ["source_system", f"{d}_code"], "left")
     lines = _with_ledger(lines, ledger_table)
     unknown = unknown_key("source_system")
     return lines.select(
@@ -607,11 +642,12 @@ def gl_line_fact(ledger_items: DataFrame, companies: DataFrame, typed_rates: Dat
         F.coalesce("segment_key", unknown).alias("segment_key"),
         F.coalesce("currency_key", unknown).alias("currency_key"),
         F.coalesce("entity_key", unknown).alias("entity_key"),
-        F.coalesce("profit_centre_key", unknown).alias("profit_centre_key"),
-        F.when(F.col("segment_key").isNotNull(), F.col("segment")).otherwise(F.lit(MISSING_CODE)).alias("segment_code"),
+        F.coalesce("centre_key", unknown).alias("profit_centre_key"),
+        F.when(F.col("segment_key").isNotNull(), F.col("segment_code")).otherwise(F.lit(MISSING_CODE)).alias("segment_code"),
         F.coalesce("ledger_id", unknown).alias("ledger_id"),
-        F.col("company").alias("entity_no"), "profit_centre_code",
-        F.col("txn_code").alias("txn_currency"), F.col("local_code").alias("local_currency"),
+        F.col("company").alias("entity_no"), F.col("centre_code").alias("profit_centre_code"),
+        F.coalesce("currency", F.lit(MISSING_CODE)).alias("txn_currency"),
+        F.coalesce("local_currency", F.lit(MISSING_CODE)).alias("local_currency"),
         F.col("posted_on").alias("posting_date"), "doc_date", F.col("entered_on").alias("entry_date"),
         "txn_to_local_rate", "txn_to_group_rate", "local_to_group_rate",
         "local_amt", "txn_amt", "group_amt", "derived_group_amt", "derived_local_amt", "quantity", "source_system",

@@ -54,12 +54,13 @@ COLUMNS = {
     "attribute_dimension": ["attribute_key", "rate_type", "rate_type_name", "doc_type", "doc_type_name",
                             "doc_type_description", "entry_code", "entry_name", "back_posted", "reversal_code",
                             "reversal_name", "source_system"],
+    "line_code_dimensions": ["dimension", "source_system", "member_key", "code", "name"],
 }
 COLUMNS["receivables_payments"] = [("customer" if c == "vendor" else c) for c in COLUMNS["payables_payments"]]
 
 # Tables written partitioned by source system, replacing only the partitions present.
 BY_SOURCE = {"fiscal_period_load", "gl_account_load", "accounting_transactions", "subledger_activity",
-             "period_dimension", "account_dimension", "attribute_dimension"}
+             "period_dimension", "account_dimension", "attribute_dimension", "line_code_dimensions"}
 # The order of the whole load: every job after the tables it reads.
 LOAD_ORDER = ["code_lists", "entry_types", "fiscal_period_load", "rate_file_load", "ledger_load", "legal_entities",
               "business_segments", "gl_account_load", "gl_account_types", "accounting_transactions",
@@ -120,6 +121,9 @@ class FinanceLoad:
             return fin.account_dimension(g("gl_account_load"), g("gl_account_types"))
         if name == "attribute_dimension":
             return fin.attribute_dimension(g("accounting_transactions"), t.ledger_items, t.code_values)
+        if name == "line_code_dimensions":
+            return fin.line_code_dimensions(g("accounting_transactions"), t.ledger_items, t.companies, g("legal_entities"),
+                                            g("business_segments"))
         raise KeyError(name)
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:

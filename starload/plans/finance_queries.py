@@ -18,11 +18,14 @@ from starload.operators.numbering import dense_number
 from starload.operators.temporal import asof_rate, period_of_date
 from starload.operators.versions import pick_per_key
 from starload.plans import finance as fin
+from starload.plans import finance_reports as reports
+from starload.plans import increments
 from starload.plans.finance_load import FinanceLoad
 from starload.session import warehouse_dir
 from starload.sources.calendar import load_fiscal_periods
 from starload.sources.rates import load_rates
 from starload.sources.tables import Tables
+from starload.sources.versioned import VersionedTable
 from starload.sources.writers import overwrite_dynamic, overwrite_static
 
 LINE_KEY = fin.LINE_KEY
@@ -52,6 +55,7 @@ subledger_activity = _job("subledger_activity")
 period_dimension = _job("period_dimension")
 account_dimension = _job("account_dimension")
 attribute_dimension = _job("attribute_dimension")
+line_code_dimensions = _job("line_code_dimensions")
 
 
 def finance_star_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,19 +63,45 @@ def finance_star_load(spark: SparkSession, folder: str) -> DataFrame:
     return FinanceLoad(spark, folder, write_all=True).run_all()
 
 
+def _line_fact(load: FinanceLoad) -> DataFrame:
+    t = load.t
+    return fin.gl_line_fact(
+        t.ledger_items, t.companies, load.get("rate_file_load"), load.get("fiscal_period_load"),
+        load.get("accounting_transactions"), load.get("account_dimension"), load.get("attribute_dimension"),
+        load.get("period_dimension"), load.get("line_code_dimensions"), load.get("ledger_load"),
+    )
+
+
 def gl_line_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger line fact over the dimensions of the same inputs.
 
     As in the whole load, the integrated tables and dimensions the fact reads are
     written first and read back, so the fact plan joins the lines to stored tables.
     """
+    return _line_fact(FinanceLoad(spark, folder, write_all=True))
+
+
+def group_result_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Group-currency totals by year, quarter, legal entity and segment, with subtotals."""
     load = FinanceLoad(spark, folder, write_all=True)
-    t = load.t
-    return fin.gl_line_fact(
-        t.ledger_items, t.companies, load.get("rate_file_load"), load.get("fiscal_period_load"),
-        load.get("accounting_transactions"), load.get("account_dimension"), load.get("attribute_dimension"),
-        load.get("period_dimension"), load.get("business_segments"), load.get("ledger_load"),
-    )
+    return reports.group_result_report(_line_fact(load), load.get("period_dimension"), load.get("line_code_dimensions"))
+
+
+def open_item_ageing(spark: SparkSession, folder: str, key_date: str = "2016-12-31") -> DataFrame:
+    """Receivable and payable items open on the key date, per party and age."""
+    return reports.open_item_ageing(Tables(spark, folder).ledger_items, key_date)
+
+
+def transaction_increment_load(spark: SparkSession, folder: str, cutoff: str = "2017-07-01 00:00:00") -> DataFrame:
+    """Load the documents' first versions, apply all later ones as an increment, and return
+    what it did to each transaction."""
+    t = Tables(spark, folder)
+    first, later = increments.split_deliveries(t.doc_headers, cutoff)
+    schema = fin.accounting_transactions(first, t.companies, t.fiscal_periods).schema
+    table = VersionedTable(spark, os.path.join(warehouse_dir(spark, folder, "finance"), "transactions"), schema, "source_system")
+    loaded = increments.load_transactions(table, first, t.companies, t.fiscal_periods)
+    applied = increments.apply_increment(table, later, t.companies, t.fiscal_periods)
+    return increments.transaction_changes(table.read(loaded), table.read(applied))
 
 
 # ---------------------------------------------------------------- rates and periods

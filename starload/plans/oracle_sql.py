@@ -779,11 +779,11 @@ WITH decoded AS ({MESSAGE_DECODE_SQL}),
 esc AS ({_current(_HEADERS, "escalation_id")}),
 r AS (SELECT msg_offset, row_no, fields[1] AS escalation_id, fields[3] AS item_name
       FROM decoded WHERE topic = 'esc_problem_item' AND fields[1] IS NOT NULL),
-k AS (SELECT r.msg_offset * 1000000 + r.row_no AS arrival,
-             CAST(coalesce(e.surrogate_key, 0) AS BIGINT) AS escalation_key, {_item_key("r.item_name")} AS item_key
-      FROM r LEFT JOIN esc e ON e.escalation_id = r.escalation_id),
-pairs AS (SELECT escalation_key, item_key, min(arrival) AS first_arrival FROM k GROUP BY escalation_key, item_key)
-SELECT CAST(row_number() OVER (ORDER BY first_arrival) AS BIGINT) AS bridge_id, escalation_key, item_key FROM pairs
+named AS (SELECT r.escalation_id, {_item_key("r.item_name")} AS item_key, r.msg_offset * 1000000 + r.row_no AS arrival FROM r),
+combos AS (SELECT escalation_id, item_key, row_number() OVER (ORDER BY min(arrival)) AS n
+           FROM named GROUP BY escalation_id, item_key)
+SELECT CAST(min(c.n) AS BIGINT) AS bridge_id, CAST(coalesce(e.surrogate_key, 0) AS BIGINT) AS escalation_key, c.item_key
+FROM combos c LEFT JOIN esc e ON e.escalation_id = c.escalation_id GROUP BY 2, 3
 """
 
 RECENT_CHANGES_SQL = f"""
