@@ -231,3 +231,23 @@ def test_late_rows_match_brute_force(spark):
 
 def test_every_mart_table_has_its_columns():
     assert set(COLUMNS) == set(MAINTAINED)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 50])
+def test_a_hot_escalations_pairs_follow_the_rule_over_range_borders(spark, partitions):
+    import random
+
+    rng = random.Random(partitions)
+    events = [(rng.choice(["E1", "E1", "E1", "E1", "E2", "E3"]), k // 3, k % 3, rng.choice("HHD")) for k in range(900)]
+    expected, state = [], {}
+    for key, offset, row, side in events:
+        held, flags, n = state.setdefault(key, ({}, set(), [0]))
+        held[side] = (offset, row)
+        flags.add(side)
+        if len(flags) == 2:
+            n[0] += 1
+            expected.append((key, n[0], *held["H"], *held["D"]))
+            flags.clear()
+    df = spark.createDataFrame(events, "escalation_id string, msg_offset long, row_no int, side string").repartition(4)
+    assert sorted(map(tuple, pairs_batch(df, partitions).collect())) == sorted(expected)
+    assert pairs_batch(df.limit(0), partitions).collect() == []
