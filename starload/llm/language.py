@@ -26,6 +26,10 @@ NGRAM = 3
 #: Labelled texts that the weights are fitted on, about, over all languages together.
 SAMPLE = 8000
 UNKNOWN = "und"
+#: Greatest score below which a text may count as in no known language.
+LIMIT = 0.6
+#: Least share of letters among the characters of a text in some language, without white space.
+LETTERS = 0.1
 _BLOCK_CHARS, _BLOCK_ROWS = 1 << 20, 128
 
 
@@ -66,6 +70,7 @@ class LanguageModel:
     idf: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
+    limit: float = 0.0
 
     def scale(self, counts: np.ndarray) -> np.ndarray:
         x = np.sqrt(counts, dtype=np.float32) * self.idf
@@ -168,6 +173,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE, passes: int = 5, seed: int
         steps = np.geomspace(0.1, 5, 40)
         loss = [-np.log(_softmax(scores / t)[np.arange(len(kept)), label[kept]] + 1e-12).mean() for t in steps]
         model.temperature = float(steps[int(np.argmin(loss))])
+        model.limit = min(LIMIT, 0.9 * float(np.quantile(_softmax(scores / model.temperature).max(axis=1), 0.001)))
     return model
 
 
@@ -198,5 +204,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def identified_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents that are in some language, with their own columns."""
-    return identify(docs.select(F.struct("*").alias("row"), "text"), model).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    """The documents that are in a language the model knows, with their own columns.
+
+    Letter noise and texts in other languages score below ``model.limit``, which nearly all
+    documents that the model was calibrated on exceed. Rows of numbers and marks with hardly
+    a letter are in no language either.
+    """
+    found = identify(docs.select(F.struct("*").alias("row"), "text"), model)
+    letters = F.char_length(F.regexp_replace("text", r"\P{L}+", "")) >= LETTERS * F.char_length(F.regexp_replace("text", r"\s+", ""))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= model.limit) & letters).select("row.*")

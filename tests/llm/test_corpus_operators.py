@@ -130,13 +130,16 @@ def test_passages_equal_brute_force_in_any_number_of_groups(spark, docs):
             assert r.contaminated == bool(hit and 20 * len(hit) >= len(w))
 
 
-def test_language_model_of_languages_is_right_on_unseen_texts(docs):
+def test_language_model_of_languages_is_right_on_unseen_texts(spark, docs):
     model = language.train(docs.where("doc_id >= 40"))
     rows = language.identify(docs.where("doc_id < 40 and doc_id not in (7, 8, 9)"), model).collect()
     assert sum(r.lang == r.lang_pred for r in rows if r.lang) >= 0.9 * len(rows)
     odd = language.identify(docs.where("doc_id in (7, 8, 9)"), model).collect()
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
-    assert language.identified_documents(docs, model).columns == docs.columns
+    kept = language.identified_documents(docs, model)
+    assert kept.columns == docs.columns and kept.where("lang is not null").count() >= 0.99 * docs.where("lang is not null and doc_id not in (7, 8, 9)").count()
+    noise = ["x 1234 9999 #### 77", "これは日本語の文章です。今日は天気がいい"]  # made up for the test
+    assert language.identified_documents(spark.createDataFrame([(k, t) for k, t in enumerate(noise)], "doc_id long, text string"), model).count() == 0
 
 
 def test_fingerprints_within_radius_equal_brute_force(spark):
