@@ -30,7 +30,7 @@ from starload.llm.words import limit_batches, text_blocks
 from starload.session import store
 
 #: Bytes of text in a block; the larger, the fewer blocks list the same word.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 
 BLOCKS = T.StructType([
     T.StructField("block", T.LongType()), T.StructField("doc_ids", T.ArrayType(T.LongType())),
@@ -114,7 +114,7 @@ def encode_words(lists: DataFrame, tokenizer_file: str) -> DataFrame:
 
         def encode(words: list[bytes]) -> tuple[list]:
             return ([x.ids for x in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)],)
-        return PieceMemory(encode)
+        return PieceMemory(encode, limit=1 << 17)  # a part's words come together and never again
 
     def run(batches):
         table = shared_memory(name, make)
@@ -156,11 +156,13 @@ def _place_ids(batches):
             order = np.argsort(part, kind="stable")  # the joined words come part by part
             first = np.empty(len(order), np.int64)
             first[order], length[order] = np.cumsum(length) - length, length.copy()
-            ends = np.append(0, np.cumsum(length[places]))[np.append(0, np.cumsum(counts.values.to_numpy()))]
-            flat = gather(words, first[places], length[places])
-            for a in range(0, len(ends) - 1, 1000):
-                b = min(a + 1000, len(ends) - 1)
-                part = pa.ListArray.from_arrays(pa.array(ends[a : b + 1] - ends[a], pa.int32()), pa.array(flat[ends[a] : ends[b]].astype(np.int32)))
+            bounds = np.append(0, np.cumsum(counts.values.to_numpy()))
+            for a in range(0, len(bounds) - 1, 500):
+                b = min(a + 500, len(bounds) - 1)
+                used = places[bounds[a] : bounds[b]]
+                ends = np.append(0, np.cumsum(length[used]))[bounds[a : b + 1] - bounds[a]]
+                flat = gather(words, first[used], length[used]).astype(np.int32)
+                part = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
                 yield pa.RecordBatch.from_arrays([doc_ids.values.slice(a, b - a), part], ["doc_id", "ids"])
 
 
