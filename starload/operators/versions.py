@@ -39,14 +39,3 @@ def pick_per_key(df: DataFrame, keys: list[str], rank: list, pick: str = "max",
     out = df.groupBy(*keys).agg(*aggs)
     extra_names = [c for c in out.columns if c not in keys and c != "_pick"]
     return out.select(*keys, *[F.col("_pick").getField(c).alias(c) for c in others], *extra_names)
-
-
-def first_per_key(df: DataFrame, keys: list[str], rank: list) -> DataFrame:
-    """Keep the first row per key in ascending ``rank`` order."""
-    return pick_per_key(df, keys, rank, pick="min")
-
-
-def preferred_record(df: DataFrame, key, status: str, ident: str) -> DataFrame:
-    """One row per ``key``: status ascending with NULL last, then the highest ``ident``."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return pick_per_key(df, keys, [F.col(status).isNull(), F.col(status), -F.col(ident)], pick="min")

@@ -45,11 +45,6 @@ def read_partitioned(written: DataFrame, path: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(path)
 
 
-def read_back(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Select the listed columns of a read-back table in their stated order."""
-    return df.select(*columns)
-
-
 def materialize_lookup(df: DataFrame, keys: list[str], path: str) -> DataFrame:
     """Write a lookup in keyed form (clustered and sorted by its keys) so repeated
     lookups read compact, key-ordered files. Returns the table read back."""
