@@ -472,6 +472,21 @@ def escalation_mart_stream(spark: SparkSession, folder: str) -> DataFrame:
     return mart.row_counts()
 
 
+def escalation_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the status history's stream over the messages of ``folder`` and return its spans."""
+    from starload.streaming.history import run_status_history
+
+    out = warehouse_dir(spark, folder, "status-history")
+    return run_status_history(spark, os.path.join(folder, "change_messages*.parquet"), out).spans()
+
+
+def support_group_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Escalations opened, restored and open per month and support group."""
+    from starload.plans.escalation_reports import support_group_report as report
+
+    return report(esc.newest_versions(esc.header_rows(Stream(spark, folder).decoded), ["escalation_id"]))
+
+
 def escalation_durations(spark: SparkSession, folder: str) -> DataFrame:
     from starload.plans.escalation_facts import escalation_durations as durations
 

@@ -92,6 +92,12 @@ def open_item_ageing(spark: SparkSession, folder: str, key_date: str = "2016-12-
     return reports.open_item_ageing(Tables(spark, folder).ledger_items, key_date)
 
 
+def open_item_revaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Open foreign-currency items at every month-end's rate, with unrealised gains and losses."""
+    t = Tables(spark, folder)
+    return reports.open_item_revaluation(t.ledger_items, t.companies, load_rates(t.fx_rates))
+
+
 def transaction_increment_load(spark: SparkSession, folder: str, cutoff: str = "2017-07-01 00:00:00") -> DataFrame:
     """Load the documents' first versions, apply all later ones as an increment, and return
     what it did to each transaction."""
