@@ -68,8 +68,11 @@ class Stream:
 
 
 def message_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded positional rows of every valid message."""
-    return Stream(spark, folder).decoded
+    """Decode the messages of ``folder`` as a stream and return the stored rows."""
+    from starload.streaming.topics import run_decoding
+
+    out = warehouse_dir(spark, folder, "topics")
+    return run_decoding(spark, os.path.join(folder, "change_messages*.parquet"), out)[0]
 
 
 def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
