@@ -144,7 +144,9 @@ def within_radius(queries: DataFrame, table: DataFrame, radius: int = RADIUS) ->
 
     first = reduce(lambda x, y: x & y, [
         (F.col("key") < F.lit(k + 1 << 32)) | (differing(start, end) > most) for k, (start, end, most) in enumerate(blocks)])
-    pairs = keyed(queries, "a", True).join(keyed(table, "b", False), "key").where((differing(0, BITS) <= radius) & first)
+    # a merge join: the optimizer takes the keys for as small as their rows, and would send millions to the driver and every executor
+    pairs = keyed(queries, "a", True).hint("merge").join(keyed(table, "b", False), "key").where(
+        (differing(0, BITS) <= radius) & first)
 
     def whole(side: str) -> Column:
         return F.lower(F.concat(*[F.lpad(F.hex(f"{side}{k}"), 16, "0") for k in (0, 64)]))

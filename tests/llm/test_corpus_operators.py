@@ -153,6 +153,15 @@ def test_fingerprints_within_radius_equal_brute_force(spark):
         assert got == sorted({(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in base + near for b in base + near if (a ^ b).bit_count() <= radius})
 
 
+def test_keys_of_a_search_are_never_broadcast(spark, tmp_path):
+    """A small file of fingerprints gives over a thousand times as many keys."""
+    path = str(tmp_path / "fingerprints")
+    spark.createDataFrame([(f"{k:032x}",) for k in range(50)], "fingerprint string").write.parquet(path)
+    found = fingerprints.within_radius(spark.read.parquet(path), spark.read.parquet(path))
+    assert len(found.collect()) > 50
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_edited_copies_are_within_the_search_radius(spark):
     """Made-up texts of 300 words and copies with six words changed."""
     rng, rows = random.Random(4), []
