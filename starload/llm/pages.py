@@ -14,10 +14,11 @@ from __future__ import annotations
 import functools
 import json
 import re
-from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,8 +31,6 @@ from starload.session import store
 SAMPLE = 12
 #: Containers nested deeper belong to the one at this depth, and levels that tell layouts apart.
 DEPTH, LAYOUT_DEPTH = 150, 3
-#: Pairs of siblings that are compared one by one; longer rows are paired in order of their labels.
-PAIRS = 2500
 #: An article or main element is the slot if the containers down to it each hold this share of the varying text.
 SLOT_SHARE = 0.9
 
@@ -159,56 +158,94 @@ def read_page(html: str | None) -> Box:
     return reader.root
 
 
-def in_order(left: list[Box], right: list[Box]) -> list[tuple[Box, Box]]:
-    """Siblings with equal labels, each paired with the next one that is free, in linear time."""
-    places: dict[str, list[int]] = {}
-    for k, box in enumerate(right):
-        places.setdefault(box.label, []).append(k)
-    pairs, free = [], 0
-    for box in left:
-        found = places.get(box.label, [])
-        k = bisect_left(found, free)
-        if k < len(found) and found[k] - free <= len(right) // 4:  # a far one would leave all between without partners
-            pairs.append((box, right[found[k]]))
-            free = found[k] + 1
+def number_shapes(root: Box, known: dict[tuple, int]) -> dict[int, int]:
+    """A number for each container (by its ``id``), which those with equal labels throughout share."""
+    found = {}
+
+    def visit(box: Box) -> int:
+        key = box.label, tuple(map(visit, box.boxes))
+        found[id(box)] = known.setdefault(key, len(known))
+        return found[id(box)]
+
+    visit(root)
+    return found
+
+
+def compare_shapes(left: set[int], right: set[int], known: dict[tuple, int], most: int) -> tuple[np.ndarray, np.ndarray]:
+    """``scores, column of each shape``: the nodes, ``most`` at most, that any two shapes match in.
+
+    A shape is compared with all of its label at once: their inner containers stand one
+    after the other, and each shape's sums start above those of the shape before it.
+    """
+    shapes = list(known)
+    column = np.zeros(len(shapes), np.int64)
+    groups: dict[str, list[int]] = {}
+    for k, shape in enumerate(sorted(right), 1):
+        column[shape] = k
+        groups.setdefault(shapes[shape][0], []).append(shape)
+    rows = {}
+    for label, members in groups.items():
+        length = np.array([len(shapes[m][1]) + 1 for m in members])
+        inner = np.concatenate([np.append(0, column[list(shapes[m][1])]) if shapes[m][1] else [0] for m in members])
+        rows[label] = column[members], inner[1:], np.cumsum(length) - 1, np.repeat(np.arange(len(members)) * (most + 1), length)
+    scores = np.zeros((len(shapes), len(right) + 1), np.int32)
+    for shape in sorted(left):  # inner containers have smaller numbers
+        label, boxes = shapes[shape]
+        if label in rows:
+            members, inner, ends, base = rows[label]
+            best = base.copy()
+            for box in boxes:
+                best[1:] = np.maximum(best[1:], best[:-1] + scores[box][inner])
+                best = np.maximum.accumulate(best)
+            scores[shape, members] = (best - base)[ends] + 1
+    return scores, column
+
+
+def pair_boxes(left: list[Box], right: list[Box], scores: Iterable[np.ndarray]) -> list[tuple[Box, Box]]:
+    """The order-preserving pairs with the greatest sum of ``scores``, one row for each box on the left."""
+    best = np.zeros(len(right) + 1, np.int64)
+    above, before = [], []  # whether a sum is also reached without the last box on the left, or on the right
+    for row in scores:
+        last, best = best, best.copy()
+        best[1:] = np.maximum(last[1:], last[:-1] + row)
+        best = np.maximum.accumulate(best)
+        above.append(np.packbits(best[1:] == last[1:]).tobytes())
+        before.append(np.packbits(best[1:] == best[:-1]).tobytes())
+    pairs, i, j = [], len(left) - 1, len(right) - 1
+    while i >= 0 and j >= 0:
+        bit = 128 >> (j & 7)
+        if above[i][j >> 3] & bit:
+            i -= 1
+        elif before[i][j >> 3] & bit:
+            j -= 1
+        else:
+            pairs.append((left[i], right[j]))
+            i, j = i - 1, j - 1
     return pairs
 
 
 def align(a: Box, b: Box) -> list[tuple[Box, Box]]:
     """Pairs of nodes of the largest order-preserving match of two trees (simple tree matching)."""
-    memo: dict[tuple[int, int], tuple[int, list]] = {}
-
-    def match(x: Box, y: Box) -> tuple[int, list]:
-        if x.label != y.label:
-            return 0, []
-        if (key := (id(x), id(y))) not in memo:
-            m, n = len(x.boxes), len(y.boxes)
-            if m * n > PAIRS:
-                pairs = in_order(x.boxes, y.boxes)
-                memo[key] = sum(match(*p)[0] for p in pairs) + 1, pairs
-                return memo[key]
-            best = [[0] * (n + 1) for _ in range(m + 1)]
-            for i in range(m):
-                for j in range(n):
-                    best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + match(x.boxes[i], y.boxes[j])[0])
-            pairs, i, j = [], m, n
-            while i and j:
-                if best[i][j] == best[i - 1][j]:
-                    i -= 1
-                elif best[i][j] == best[i][j - 1]:
-                    j -= 1
-                else:
-                    i, j = i - 1, j - 1
-                    pairs.append((x.boxes[i], y.boxes[j]))
-            memo[key] = best[m][n] + 1, pairs[::-1]
-        return memo[key]
-
-    match(a, b)
+    known: dict[tuple, int] = {}
+    x_shapes, y_shapes = number_shapes(a, known), number_shapes(b, known)
+    compared = None
     found, queue = [], [(a, b)]
     while queue:
-        pair = queue.pop()
-        found.append(pair)
-        queue += match(*pair)[1]
+        x, y = queue.pop()
+        found.append((x, y))
+        same = 0  # equal first boxes are always partners
+        for p, q in zip(x.boxes, y.boxes):
+            if x_shapes[id(p)] != y_shapes[id(q)]:
+                break
+            queue.append((p, q))
+            same += 1
+        left, right = x.boxes[same:], y.boxes[same:]
+        if left and right:
+            if compared is None:
+                compared = compare_shapes(set(x_shapes.values()), set(y_shapes.values()), known, len(x_shapes))
+            scores, column = compared
+            columns = column[[y_shapes[id(q)] for q in right]]
+            queue += pair_boxes(left, right, (scores[x_shapes[id(p)]][columns] for p in left))
     return found
 
 

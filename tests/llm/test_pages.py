@@ -1,11 +1,12 @@
 """Text extraction from pages made up for the test: odd names, open elements, very wide and deep ones."""
 
+import json
+import random
 import time
 
 import pytest
 
-from starload.llm.pages import extract_text, induce, main_text, read_page
-import json
+from starload.llm.pages import align, extract_text, induce, main_text, read_page
 
 FRAME = "<html><head><title>t</title></head><body><nav>menu</nav>{}<footer>end</footer></body></html>"
 
@@ -55,3 +56,26 @@ def test_a_rare_layout_has_its_own_template(spark):
     got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     for r in got:
         assert r.text == (f"Title {r.page_id}\n{'common text ' * 9}{r.page_id}" if r.page_id % 20 else f"{'rare text ' * 9}{r.page_id}")
+
+
+@pytest.mark.parametrize("width", [5, 40, 80])
+def test_trees_of_any_width_have_the_largest_match(width):
+    """Rows of random containers against the sum worked out one pair at a time."""
+    def size(x, y):
+        if x.label != y.label:
+            return 0
+        best = [0] * (len(y.boxes) + 1)
+        for p in x.boxes:
+            last = best[:]
+            for j, q in enumerate(y.boxes):
+                best[j + 1] = max(last[j + 1], best[j], last[j] + size(p, q))
+        return best[-1] + 1
+
+    rng = random.Random(width)
+    parts = ["<div></div>", "<section></section>", "<div><ul></ul></div>", "<div><ol></ol><ul></ul></div>", "<section><ol></ol></section>"]
+    for _ in range(5):
+        a, b = (read_page("".join(rng.choices(parts, k=width))) for _ in range(2))
+        found = align(a, b)
+        assert len(found) == size(a, b) and all(x.label == y.label for x, y in found)
+        places = sorted((a.boxes.index(x), b.boxes.index(y)) for x, y in found if x in a.boxes and y in b.boxes)
+        assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(places, places[1:]))
