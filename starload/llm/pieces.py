@@ -83,9 +83,10 @@ class PieceMemory:
 
     def __init__(self, work_out: Callable[[list[bytes]], tuple[list, ...]], kinds: tuple = (np.int64,), limit: int = REMEMBERED):
         self._work_out, self._kinds, self._limit = work_out, kinds, limit
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory of all pieces."""
         self._places: dict[bytes, int] = {}
         self._values = [np.zeros(0, kind) for kind in self._kinds]
         self._counts = [np.zeros(0, np.int64) for _ in self._kinds]
@@ -93,7 +94,7 @@ class PieceMemory:
     def find(self, pieces: pa.DictionaryArray) -> np.ndarray:
         """The place in memory of every piece of a block."""
         if len(self._places) > self._limit:
-            self._forget()
+            self.forget()
         distinct, places = byte_strings(pieces.dictionary), self._places
         new = [p for p in distinct if p not in places]
         if new:

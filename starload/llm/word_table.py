@@ -13,13 +13,14 @@ their own. Columns other than ``doc_id`` and ``text`` are not read.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
-import uuid
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,15 +28,17 @@ from pyspark.sql import types as T
 from starload.llm.pieces import MARKS, PieceMemory, as_pieces, byte_strings, cut_pieces, gather, shared_memory
 from starload.llm.tokens import pack_ids, unpack_ids
 from starload.llm.words import limit_batches, text_blocks
-from starload.session import store
 
 #: Bytes of text in a block; the larger, the fewer blocks list the same word.
 BLOCK_BYTES = 12 << 20
+#: Bytes of a block that are cut into words at once.
+RUN_BYTES = 1 << 20
 
+#: A block is one row with its documents and places, and one with the distinct words of each part.
 BLOCKS = T.StructType([
-    T.StructField("block", T.LongType()), T.StructField("doc_ids", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.LongType())), T.StructField("places", T.BinaryType()),
-    T.StructField("parts", T.ArrayType(T.IntegerType())), T.StructField("words", T.ArrayType(T.BinaryType()))])
+    T.StructField("block", T.StringType()), T.StructField("part", T.IntegerType()), T.StructField("words", T.BinaryType()),
+    T.StructField("doc_ids", T.ArrayType(T.LongType())), T.StructField("counts", T.ArrayType(T.LongType())),
+    T.StructField("places", T.BinaryType())])
 IDS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
 
@@ -67,36 +70,52 @@ def unpack_places(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return numbers, part[1:]
 
 
+def cut_in_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`cut_pieces` of a large block, a few texts at a time, which needs less memory."""
+    rows = np.unique(np.append(np.searchsorted(offsets, np.arange(0, len(data), RUN_BYTES)), [0, len(offsets) - 1]))
+    starts, first = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for a, b in zip(rows, rows[1:]):
+        found, rank = cut_pieces(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], marks=MARKS)
+        starts.append(found + offsets[a])
+        first.append(rank[1:] + first[-1][-1])
+    return np.concatenate(starts), np.concatenate(first)
+
+
 def word_blocks(docs: DataFrame, parts: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Blocks of documents: distinct words by their part of the word table, and the places' words."""
     limit_batches(docs)
 
     def run(batches):
+        task, blocks = TaskContext.get().partitionId(), itertools.count()
         for batch in batches:
             doc_ids = batch.column("doc_id")
             for row, data, offsets in text_blocks(batch.column("text"), block_bytes):
-                starts, first = cut_pieces(data, offsets, marks=MARKS)
+                starts, first = cut_in_runs(data, offsets)
                 pieces = as_pieces(data, starts)
                 words = byte_strings(pieces.dictionary)
                 codes = pieces.indices.to_numpy()
                 common = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
-                number = np.empty(len(words), np.int64)  # common words have small numbers, which pack well
+                number = np.empty(len(words), np.int32)  # common words have small numbers, which pack well
                 number[common] = np.arange(len(words))
                 part = np.fromiter(map(zlib.crc32, words), np.int64, len(words))[common] % parts
                 order = common[np.argsort(part, kind="stable")]
                 used, begin = np.unique(np.sort(part), return_index=True)
                 lists = [[words[k] for k in found] for found in np.split(order, begin[1:])] if len(order) else []
+                packed = [pack_runs(b"".join(x), np.array([*map(len, x)])) for x in lists]
+                places = pack_places(number[codes], part)
+                # a repeated task gives the same names, unless its documents came in another order
+                name = f"{task}-{next(blocks)}-{zlib.crc32(places)}"
+                own, none = [None] * len(packed), pa.nulls(len(packed), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([uuid.uuid4().int >> 65]), _one_list(doc_ids.slice(row, len(first) - 1)), _one_list(pa.array(np.diff(first))),
-                    pa.array([pack_places(number[codes], part)]), _one_list(pa.array(used, pa.int32())),
-                    _one_list(pa.array([pack_runs(b"".join(x), np.array([*map(len, x)])) for x in lists], pa.binary())),
-                ], BLOCKS.names)
+                    pa.array([name] * (len(packed) + 1)), pa.array([*used.tolist(), zlib.crc32(name.encode()) % parts], pa.int32()),
+                    pa.array([*packed, None], pa.binary()), pa.concat_arrays([none, _one_list(doc_ids.slice(row, len(first) - 1))]),
+                    pa.concat_arrays([none, _one_list(pa.array(np.diff(first)))]), pa.array([*own, places], pa.binary())], BLOCKS.names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, BLOCKS)
 
 
-def encode_words(lists: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``block, part, words`` with the ids of the words in ``ids``, each distinct word encoded once.
+def encode_words(blocks: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``blocks`` with the ids of the words in place of ``words``, each distinct word encoded once.
 
     Rows come together by ``part``, whose words no other part has.
     """
@@ -121,13 +140,16 @@ def encode_words(lists: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             found = []
             for packed in batch.column("words"):
+                if not packed.is_valid:
+                    found.append(None)
+                    continue
                 letters, sizes = unpack_runs(packed.as_py())
                 words = as_pieces(np.frombuffer(letters, np.uint8), np.cumsum(sizes) - sizes)
                 found.append(pack_runs(*table.runs(table.find(words))))
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("part"), pa.array(found, pa.binary())], ["block", "part", "ids"])
+            yield batch.set_column(batch.schema.get_field_index("words"), "words", pa.array(found, pa.binary()))
+        table.forget()  # the worker lives on, but a part's words never come again
 
-    return lists.select("block", "part", "words").repartition("part").sortWithinPartitions("part").mapInArrow(
-        run, "block long, part int, ids binary")
+    return blocks.repartition("part").sortWithinPartitions("part").mapInArrow(run, BLOCKS).withColumnRenamed("words", "ids")
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -137,11 +159,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, block_bytes: int = BLOCK_
     marks, as its split pattern does if no part of it matches over such a place.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = store(word_blocks(docs, parts, block_bytes), "word-blocks")
-    lists = blocks.select("block", F.explode(F.arrays_zip("parts", "words")).alias("w")).select("block", F.col("w.parts").alias("part"), "w.words")
-    found = encode_words(lists, tokenizer_file).groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "ids"))).alias("found"))
-    joined = blocks.select("block", "doc_ids", "counts", "places").join(found, "block", "left")
-    return joined.select("doc_ids", "counts", "places", F.col("found.ids").alias("ids")).mapInArrow(_place_ids, IDS)
+    encoded = encode_words(word_blocks(docs, parts, block_bytes), tokenizer_file)
+    whole = encoded.groupBy("block").agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in ("doc_ids", "counts", "places")],
+        F.array_sort(F.collect_list(F.when(F.col("ids").isNotNull(), F.struct("part", "ids")))).alias("found"))
+    return whole.select("doc_ids", "counts", "places", F.col("found.ids").alias("ids")).mapInArrow(_place_ids, IDS)
 
 
 def _place_ids(batches):
@@ -149,9 +171,13 @@ def _place_ids(batches):
     for batch in batches:
         for row in range(batch.num_rows):
             doc_ids, counts, places, ids = (batch.column(k)[row] for k in range(4))
+            if not places.is_valid:
+                raise ValueError("documents came in another order when a task was repeated: store them first")
             places, part = unpack_places(places.as_py())
             found = [unpack_runs(x) for x in ids.as_py() or []]
             length = np.concatenate([n for _, n in found]) if found else np.zeros(0, np.int64)
+            if len(length) != len(part):
+                raise ValueError("documents came in another order when a task was repeated: store them first")
             words = np.concatenate([unpack_ids(x) for x, _ in found]) if found else np.zeros(0, np.uint32)
             order = np.argsort(part, kind="stable")  # the joined words come part by part
             first = np.empty(len(order), np.int64)

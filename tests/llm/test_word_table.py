@@ -3,8 +3,11 @@
 import os
 import random
 
+import numpy as np
 from tokenizers import Tokenizer
 
+from starload.llm import word_table
+from starload.llm.pieces import MARKS, cut_pieces
 from starload.llm.word_table import decode_ids, encode_texts, vocabulary
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -29,3 +32,19 @@ def test_ids_and_texts_equal_the_library(spark):
 def test_an_empty_table_has_no_ids(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert decode_ids(encode_texts(none, FILE), vocabulary(FILE)).collect() == []
+
+
+def test_blocks_are_cut_alike_in_runs(monkeypatch):
+    monkeypatch.setattr(word_table, "RUN_BYTES", 10)
+    texts = ["", "one, two", "", " a very long text of many words", "x", "", "the end. ", ""]
+    for kept in (texts, texts[:1], []):
+        data = np.frombuffer("".join(kept).encode(), np.uint8)
+        offsets = np.cumsum([0, *map(len, kept)])
+        for got, expected in zip(word_table.cut_in_runs(data, offsets), cut_pieces(data, offsets, marks=MARKS)):
+            assert got.tolist() == expected.tolist()
+
+
+def test_documents_are_never_stored_on_the_way(spark):
+    """Blocks of words travel only in shuffles, which keeps their disk space small."""
+    docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    assert "Scan parquet" not in encode_texts(docs, FILE)._jdf.queryExecution().executedPlan().toString()
