@@ -33,6 +33,8 @@ from starload.llm.words import limit_batches, text_blocks
 BLOCK_BYTES = 12 << 20
 #: Bytes of a block that are cut into words at once.
 RUN_BYTES = 1 << 20
+#: Documents whose ids are placed or decoded at once.
+_ROWS = 500
 
 #: A block is one row with its documents and places, and one with the distinct words of each part.
 BLOCKS = T.StructType([
@@ -82,14 +84,17 @@ def cut_in_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def word_blocks(docs: DataFrame, parts: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Blocks of documents: distinct words by their part of the word table, and the places' words."""
-    limit_batches(docs)
+    """Blocks of documents: distinct words by their part of the word table, and the places' words.
+
+    A batch for the Python workers makes one block, so that they never hold more than that.
+    """
+    limit_batches(docs, BLOCK_BYTES)
 
     def run(batches):
         task, blocks = TaskContext.get().partitionId(), itertools.count()
         for batch in batches:
             doc_ids = batch.column("doc_id")
-            for row, data, offsets in text_blocks(batch.column("text"), block_bytes):
+            for row, data, offsets in text_blocks(batch.column("text"), block_bytes + block_bytes // 8):
                 starts, first = cut_in_runs(data, offsets)
                 pieces = as_pieces(data, starts)
                 words = byte_strings(pieces.dictionary)
@@ -183,8 +188,8 @@ def _place_ids(batches):
             first = np.empty(len(order), np.int64)
             first[order], length[order] = np.cumsum(length) - length, length.copy()
             bounds = np.append(0, np.cumsum(counts.values.to_numpy()))
-            for a in range(0, len(bounds) - 1, 500):
-                b = min(a + 500, len(bounds) - 1)
+            for a in range(0, len(bounds) - 1, _ROWS):
+                b = min(a + _ROWS, len(bounds) - 1)
                 used = places[bounds[a] : bounds[b]]
                 ends = np.append(0, np.cumsum(length[used]))[bounds[a : b + 1] - bounds[a]]
                 flat = gather(words, first[used], length[used]).astype(np.int32)
@@ -213,12 +218,16 @@ def decode_ids(encoded: DataFrame, pieces: pa.Array, between: str = " ") -> Data
 
     def run(batches):
         for batch in batches:
-            ids = batch.column("ids")
-            known = pc.if_else(pc.less(ids.values, len(pieces)), ids.values, None)
-            found = pa.ListArray.from_arrays(ids.offsets, pieces.take(known))
-            text = pc.binary_join(found, between) if not found.values.null_count else pa.array(
-                [between.join(x for x in row if x is not None) for row in found.to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays(batch.columns + [text], batch.schema.names + ["decoded"])
+            for at in range(0, batch.num_rows, _ROWS):  # pieces take several times the memory of their ids
+                some = batch.slice(at, _ROWS)
+                ids = some.column("ids")
+                first, last = ids.offsets[0].as_py(), ids.offsets[-1].as_py()
+                values = ids.values.slice(first, last - first)
+                known = pc.if_else(pc.less(values, len(pieces)), values, None)
+                found = pa.ListArray.from_arrays(pc.subtract(ids.offsets, first), pieces.take(known))
+                text = pc.binary_join(found, between) if not found.values.null_count else pa.array(
+                    [between.join(x for x in row if x is not None) for row in found.to_pylist()], pa.string())
+                yield pa.RecordBatch.from_arrays(some.columns + [text], batch.schema.names + ["decoded"])
 
     kept = encoded.drop("decoded")
     return kept.mapInArrow(run, T.StructType(kept.schema.fields + [T.StructField("decoded", T.StringType())]))

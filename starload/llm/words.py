@@ -111,15 +111,15 @@ def add_columns(df: DataFrame, added: T.StructType, compute: Callable[[], Callab
     return kept.mapInArrow(run, T.StructType(kept.schema.fields + added.fields))
 
 
-def limit_batches(df: DataFrame) -> None:
-    """Bound the bytes of a batch for Python workers, unless the session has a bound."""
+def limit_batches(df: DataFrame, most: int = BATCH_BYTES) -> None:
+    """Bound the bytes of a batch for Python workers, unless the session has a lower bound."""
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
     try:
         bound = int(df.sparkSession.conf.get(key))
     except (TypeError, ValueError):
         bound = -1
-    if not 0 < bound <= BATCH_BYTES:
-        df.sparkSession.conf.set(key, str(BATCH_BYTES))
+    if not 0 < bound <= most:
+        df.sparkSession.conf.set(key, str(most))
 
 
 def _arrow_type(kind: T.DataType) -> pa.DataType:

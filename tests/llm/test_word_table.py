@@ -48,3 +48,12 @@ def test_documents_are_never_stored_on_the_way(spark):
     """Blocks of words travel only in shuffles, which keeps their disk space small."""
     docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     assert "Scan parquet" not in encode_texts(docs, FILE)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_workers_get_no_more_than_a_block_at_once(spark):
+    docs = spark.createDataFrame([(i, f"text {i}" * (i % 3)) for i in range(1200)], "doc_id long, text string").coalesce(1)
+    tokenizer = Tokenizer.from_file(FILE)
+    got = decode_ids(encode_texts(docs, FILE), vocabulary(FILE)).collect()
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) <= word_table.BLOCK_BYTES
+    assert {r.doc_id: r.decoded for r in got} == {
+        i: tokenizer.decode(tokenizer.encode(f"text {i}" * (i % 3), add_special_tokens=False).ids, False) for i in range(1200)}
