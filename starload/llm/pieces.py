@@ -74,11 +74,48 @@ def gather(values: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarr
     return values[np.repeat(first - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+def joined_encoder(tokenizer) -> Callable[[list[bytes]], tuple]:
+    """For `PieceMemory`: the ids of pieces, which a byte-level ``tokenizer`` encodes many at once.
+
+    Pieces are joined wherever a text would be cut between them. As tokens spell out the
+    bytes of a text, their lengths tell which piece each is from. Where they don't,
+    and for tokenizers of other kinds, every piece is encoded on its own.
+    """
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    width = np.zeros(0, np.int64)
+    if tokenizer.normalizer is None and isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        entries = {i: len(token) for token, i in tokenizer.get_vocab(with_added_tokens=False).items()}  # a character for each byte
+        entries |= {i: len(token.content.encode()) for i, token in tokenizer.get_added_tokens_decoder().items()}
+        width = np.zeros(max(entries, default=-1) + 1, np.int64)
+        width[list(entries)] = list(entries.values())
+
+    def work_out(pieces: list[bytes]) -> tuple:
+        if len(width):
+            whole = b"".join(pieces)
+            ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+            cuts, _ = cut_pieces(np.frombuffer(whole, np.uint8), np.array([0, len(whole)]), marks=MARKS)
+            joins = np.zeros(len(whole) + 1, bool)
+            joins[cuts] = True
+            bounds = [0, *ends[~joins[ends]].tolist()]  # the last end is never a cut
+            texts = [whole[a:b].decode() for a, b in zip(bounds, bounds[1:])]
+            ids = np.fromiter(chain.from_iterable(encode(texts)), np.int64)
+            at = np.append(0, np.cumsum(width[ids]))
+            last = np.searchsorted(at, ends)
+            if at[-1] == len(whole) and (at[last] == ends).all():
+                return ((ids, np.diff(last, prepend=0)),)
+        return (encode([p.decode() for p in pieces]),)
+    return work_out
+
+
 class PieceMemory:
     """Runs of numbers that ``work_out(pieces)`` gives for each distinct piece, remembered.
 
-    ``work_out`` returns one list of runs for each field, whose numbers have the types
-    ``kinds``. Memory is bounded by the number of pieces remembered and those of one block.
+    ``work_out`` returns for each field ``values, counts``, the runs one after the other and
+    how long each is, or a list of runs; the numbers have the types ``kinds``. Memory is bounded by the number of pieces remembered and those of one block.
     """
 
     def __init__(self, work_out: Callable[[list[bytes]], tuple[list, ...]], kinds: tuple = (np.int64,), limit: int = REMEMBERED):
@@ -102,8 +139,10 @@ class PieceMemory:
             counts, values = [[n] for n in self._counts], [[v] for v in self._values]
             for at in range(0, len(new), _AT_ONCE):
                 for k, runs in enumerate(self._work_out(new[at : at + _AT_ONCE])):
-                    counts[k].append(np.fromiter(map(len, runs), np.int64, len(runs)))
-                    values[k].append(np.fromiter(chain.from_iterable(runs), self._kinds[k]))
+                    if isinstance(runs, list):
+                        runs = np.fromiter(chain.from_iterable(runs), self._kinds[k]), np.fromiter(map(len, runs), np.int64, len(runs))
+                    values[k].append(runs[0])
+                    counts[k].append(runs[1])
             self._counts, self._values = [np.concatenate(n) for n in counts], [np.concatenate(v) for v in values]
         at = np.fromiter(map(places.__getitem__, distinct), np.int64, len(distinct))
         return at[pieces.indices.to_numpy()] if len(distinct) else at

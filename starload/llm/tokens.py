@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.llm.pieces import BLOCK_BYTES, MARKS, PieceMemory, as_pieces, cut_pieces, shared_memory
+from starload.llm.pieces import BLOCK_BYTES, MARKS, PieceMemory, as_pieces, cut_pieces, joined_encoder, shared_memory
 from starload.llm.words import add_columns, text_blocks
 from starload.session import new_folder, store
 
@@ -47,12 +47,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition)
-
-        def encode(pieces: list[bytes]) -> tuple[list]:
-            found = tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-            return ([x.ids for x in found],)
-        return PieceMemory(encode)
+        return PieceMemory(joined_encoder(Tokenizer.from_str(definition)))
 
     def compute():
         memory = shared_memory(name, make)
@@ -157,8 +152,9 @@ def count_ids(encoded: DataFrame) -> DataFrame:
     def run(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for packed in batch.column("ids"):
-                found = np.bincount(unpack_ids(packed.as_py()))
+            packed = batch.column("ids").to_pylist()
+            for row in range(0, len(packed), 500):  # a count is as long as the vocabulary, so not one for each document
+                found = np.bincount(np.concatenate([unpack_ids(x) for x in packed[row : row + 500]]))
                 if len(found) > len(total):
                     found[: len(total)] += total
                     total = found
@@ -194,9 +190,10 @@ def write_tokens(encoded: DataFrame, folder: str) -> None:
 
     added = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("offsets", T.ArrayType(T.LongType())),
                           T.StructField("data", T.BinaryType())])
-    blocks = add_columns(encoded.select("doc_id", "ids"), added, compute).drop("ids")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/blocks")
+    # coded after the shuffle: what comes before a range shuffle runs twice, first to find the ranges
+    ordered = encoded.select("doc_id", "ids").repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id")
+    add_columns(ordered, added, compute).drop("ids").write.parquet(f"{folder}/blocks")
 
 
 def read_tokens(spark: SparkSession, folder: str, columns: dict[str, T.DataType], digest) -> DataFrame:
